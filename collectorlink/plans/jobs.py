@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collectorlink.operators import attribution, claims, profiles
+from collectorlink.operators import attribution, claims, datasets, keys, profiles, reconcile
 from collectorlink.plans.linkage import Linkage
 from collectorlink.sources.tables import Tables
 
@@ -115,3 +115,53 @@ def attribute_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.profile_coverage(_linkage(spark, tables_dir).evidence)
+
+
+# --- keys and reconciliation -----------------------------------------------
+
+
+def build_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.build_event_keys(Tables(spark, tables_dir).occurrences)
+
+
+def build_collector_day_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.build_collector_day_keys(Tables(spark, tables_dir).occurrences)
+
+
+def dedupe_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.dedupe_keys(keys.build_event_keys(Tables(spark, tables_dir).occurrences))
+
+
+def duplicate_specimen_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    occ = Tables(spark, tables_dir).occurrences
+    return keys.duplicate_specimen_groups(keys.build_event_keys(occ), occ)
+
+
+def reconcile_collecting_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reconcile.reconcile(t.reconcile_requests, keys.build_event_keys(t.occurrences))
+
+
+# --- datasets ----------------------------------------------------------------
+
+
+def dataset_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return datasets.dataset_keys(Tables(spark, tables_dir).occurrences)
+
+
+def parse_dataset_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return datasets.parse_dataset_registry(Tables(spark, tables_dir).dataset_registry)
+
+
+def describe_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return datasets.describe_datasets(t.occurrences, t.dataset_registry)
+
+
+def contributing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return datasets.contributing_datasets(t.occurrences, t.dataset_registry)
+
+
+def dataset_attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return datasets.dataset_attribution_coverage(_linkage(spark, tables_dir).attributed_occurrences)
