@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collectorlink.operators import attribution, claims, datasets, keys, profiles, reconcile
+from collectorlink.operators import attribution, claims, datasets, keys, profiles, reconcile, reports
 from collectorlink.plans.linkage import Linkage
 from collectorlink.sources.tables import Tables
 
@@ -165,3 +165,73 @@ def contributing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.dataset_attribution_coverage(_linkage(spark, tables_dir).attributed_occurrences)
+
+
+# --- reports, lookups and exports ---------------------------------------------
+
+# Default parameters of the single-lookup jobs: a collecting event, a year and
+# a trip id that occur in the demonstration tables.
+LOCATOR_DEFAULT = ("Renniren", "9851", 1980)
+YEAR_DEFAULT = 1965
+TRIP_DEFAULT = 4
+
+
+def trip_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_listing(_linkage(spark, tables_dir).attributed_trips)
+
+
+def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_report(_linkage(spark, tables_dir).attributed_trips)
+
+
+def occurrence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.occurrence_report(Tables(spark, tables_dir).occurrences)
+
+
+def specimen_locator(
+    spark: SparkSession,
+    tables_dir: str,
+    surname: str | None = LOCATOR_DEFAULT[0],
+    number: str | None = LOCATOR_DEFAULT[1],
+    year: int | None = LOCATOR_DEFAULT[2],
+) -> DataFrame:
+    return reports.specimen_locator(Tables(spark, tables_dir).occurrences, surname, number, year)
+
+
+def specimen_locator_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.specimen_locator_batch(t.occurrences, t.lookup_requests)
+
+
+def who_was_there(spark: SparkSession, tables_dir: str, year: int = YEAR_DEFAULT, base: str = reports.TRIP_BASE) -> DataFrame:
+    return reports.who_was_there(Tables(spark, tables_dir).trip_summaries, year, base)
+
+
+def who_was_there_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.who_was_there_batch(t.trip_summaries, t.lookup_requests)
+
+
+def export_trip_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.export_trip_claims(t.occurrences, t.trip_assignments)
+
+
+def export_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.export_localities(Tables(spark, tables_dir).occurrences)
+
+
+def trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_points(Tables(spark, tables_dir).occurrences)
+
+
+def trip_occurrences(spark: SparkSession, tables_dir: str, cid: int | None = TRIP_DEFAULT) -> DataFrame:
+    return reports.trip_occurrences(Tables(spark, tables_dir).occurrences, cid)
+
+
+def trip_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_itinerary(Tables(spark, tables_dir).occurrences)
+
+
+def trip_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_extent(Tables(spark, tables_dir).occurrences)
