@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collectorlink.operators import attribution, claims, datasets, keys, profiles, reconcile, reports
+from collectorlink.operators import (
+    attribution,
+    claims,
+    datasets,
+    keys,
+    profiles,
+    quality,
+    reconcile,
+    reports,
+    search,
+)
 from collectorlink.plans.linkage import Linkage
 from collectorlink.sources.tables import Tables
 
@@ -235,3 +245,71 @@ def trip_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trip_extent(Tables(spark, tables_dir).occurrences)
+
+
+# --- search ----------------------------------------------------------------
+
+
+def search_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return search.search_occurrences(t.search_requests, t.occurrences)
+
+
+def search_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return search.search_trips(t.search_requests, t.trip_summaries)
+
+
+# --- quality -----------------------------------------------------------------
+
+
+def repair_cluster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.repair_cluster_ids(t.occurrences, t.trip_summaries)
+
+
+def quarantine_malformed_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_malformed_occurrences(Tables(spark, tables_dir).occurrences)
+
+
+def flag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.flag_distribution(Tables(spark, tables_dir).occurrences)
+
+
+def flag_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.flag_combinations(Tables(spark, tables_dir).occurrences)
+
+
+def eligibility_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.eligibility_crosstab(Tables(spark, tables_dir).occurrences)
+
+
+def eligibility_status_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.eligibility_status_crosstab(Tables(spark, tables_dir).occurrences)
+
+
+def occurrence_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.occurrence_facets(Tables(spark, tables_dir).occurrences)
+
+
+def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.audit_primary_keys(t.occurrences, t.trip_summaries, t.profiles, t.dataset_registry)
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.audit_foreign_keys(t.occurrences, t.trip_summaries, t.trip_assignments, t.profiles, t.dataset_registry)
+
+
+def trip_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.trip_summary_drift(t.trip_summaries, t.occurrences)
+
+
+def surname_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.surname_spelling_variants(Tables(spark, tables_dir).occurrences)
+
+
+def eligible_unclustered_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.eligible_unclustered_specimens(Tables(spark, tables_dir).occurrences)
