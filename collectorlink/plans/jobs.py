@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from collectorlink.operators import (
     attribution,
     claims,
+    curation,
     datasets,
     keys,
     profiles,
@@ -21,6 +22,7 @@ from collectorlink.operators import (
     reports,
     search,
 )
+from collectorlink.plans import linkage
 from collectorlink.plans.linkage import Linkage
 from collectorlink.sources.tables import Tables
 
@@ -313,3 +315,46 @@ def surname_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def eligible_unclustered_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.eligible_unclustered_specimens(Tables(spark, tables_dir).occurrences)
+
+
+# --- curation -----------------------------------------------------------------
+
+
+def linkage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linkage.linkage_summary(_linkage(spark, tables_dir))
+
+
+def collector_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curation.collector_activity_by_year(_linkage(spark, tables_dir).attributed_occurrences)
+
+
+def conflict_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = _linkage(spark, tables_dir)
+    return curation.conflict_worklist(lk.conflicts, lk.trip_summaries)
+
+
+def specimen_trip_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = _linkage(spark, tables_dir)
+    return curation.specimen_trip_disagreements(lk.attributed_occurrences, lk.consensus)
+
+
+def unclaimed_trip_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = _linkage(spark, tables_dir)
+    return curation.unclaimed_trip_specimens(lk.occurrences, lk.consensus, lk.verified)
+
+
+def collector_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lk = _linkage(spark, tables_dir)
+    return curation.collector_profile_summary(lk.profile_table, lk.attributed_occurrences, lk.attributed_trips)
+
+
+def assignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    lk = Linkage.from_tables(t)
+    return curation.assignment_check(t.trip_assignments, t.trip_summaries, lk.consensus)
+
+
+def new_claims_for_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    trip_claims = reports.export_trip_claims(t.occurrences, t.trip_assignments)
+    return curation.new_claims_for_trips(trip_claims, t.claims)

@@ -12,8 +12,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from collectorlink import sqlparts as _q
 from collectorlink.operators import attribution, claims, profiles
+from collectorlink.operators.claims import RECORDED_BY, role_claims, scope_claims
 
 
 class Linkage:
@@ -92,3 +95,53 @@ class Linkage:
     @cached_property
     def multiplicity(self) -> DataFrame:
         return attribution.claim_multiplicity(self.verified)
+
+
+def linkage_summary(lk: Linkage) -> DataFrame:
+    """Rows in and out of each stage, and the people and trips mapped.
+
+    Each metric is a one-row aggregate; they are unioned into one table.
+    Stages used by several metrics are shared lazily within the plan.
+    """
+    def metric(name: str, df: DataFrame, agg=None) -> DataFrame:
+        value = agg if agg is not None else F.count(F.lit(1))
+        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    rc = role_claims(lk.claims, RECORDED_BY)
+    parts = [
+        metric("claim_rows", lk.claims),
+        metric("recordedby_claims", rc),
+        metric("scoped_claims", scope_claims(rc, lk.occurrences)),
+        metric("verified_claims", lk.verified),
+        metric("profiles", lk.profile_table),
+        metric("incomplete_orcids", lk.incomplete),
+        metric("single_specimens", lk.multiplicity, F.count_if(F.col("class") == "single")),
+        metric("multiple_specimens", lk.multiplicity, F.count_if(F.col("class") == "multiple")),
+        metric("attributed_occurrences", lk.attributed_occurrences, F.count("bionomia_profile_id")),
+        metric("consensus_trips", lk.consensus),
+        metric("conflict_trips", lk.conflicts),
+        metric("mapped_profiles", lk.consensus, F.count_distinct("Object")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+LINKAGE_SUMMARY_SQL = f"""WITH {_q.CONSENSUS_CTE},
+sc AS (SELECT * FROM rc WHERE Subject IN (SELECT gbifid FROM occurrences)),
+cm AS (SELECT Subject, count(*) AS n FROM vc GROUP BY Subject),
+sole AS (SELECT Subject FROM cm WHERE n = 1),
+conf AS (SELECT DISTINCT cluster_stage1_id FROM ev WHERE cluster_stage1_id NOT IN (SELECT cluster_stage1_id FROM cons))
+SELECT 'claim_rows' AS metric, (SELECT count(*) FROM claims) AS value
+UNION ALL SELECT 'recordedby_claims', (SELECT count(*) FROM rc)
+UNION ALL SELECT 'scoped_claims', (SELECT count(*) FROM sc)
+UNION ALL SELECT 'verified_claims', (SELECT count(*) FROM vc)
+UNION ALL SELECT 'profiles', (SELECT count(*) FROM ptab)
+UNION ALL SELECT 'incomplete_orcids', (SELECT count(*) FROM incomplete)
+UNION ALL SELECT 'single_specimens', (SELECT count(*) FROM cm WHERE n = 1)
+UNION ALL SELECT 'multiple_specimens', (SELECT count(*) FROM cm WHERE n > 1)
+UNION ALL SELECT 'attributed_occurrences', (SELECT count(*) FROM occurrences o JOIN sole ON sole.Subject = o.gbifid)
+UNION ALL SELECT 'consensus_trips', (SELECT count(*) FROM cons)
+UNION ALL SELECT 'conflict_trips', (SELECT count(*) FROM conf)
+UNION ALL SELECT 'mapped_profiles', (SELECT count(DISTINCT Object) FROM cons)"""
