@@ -24,6 +24,8 @@ from collectorlink.operators import (
 )
 from collectorlink.plans import linkage
 from collectorlink.plans.linkage import Linkage
+from collectorlink.session import scratch_dir
+from collectorlink.sources import exports
 from collectorlink.sources.tables import Tables
 
 
@@ -358,3 +360,14 @@ def new_claims_for_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     trip_claims = reports.export_trip_claims(t.occurrences, t.trip_assignments)
     return curation.new_claims_for_trips(trip_claims, t.claims)
+
+
+# --- exports ---------------------------------------------------------------
+
+
+def write_trip_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-trip locality exports and read them back from the files."""
+    out = scratch_dir(spark, "trip-exports")
+    rows = reports.export_localities(Tables(spark, tables_dir).occurrences)
+    exports.write_trip_exports(rows, out)
+    return exports.read_trip_exports(spark, out, reports.LOCALITY_COLUMNS, exports.locality_types())

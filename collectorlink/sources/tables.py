@@ -8,6 +8,8 @@ Catalyst prunes the scan to them and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -15,8 +17,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one input table by name.
+
+    Record timestamps are stored without a zone; they are UTC instants and
+    are read as ``timestamp`` (jobs run with the session time zone at UTC).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 class Tables:
