@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collectorlink import sqlparts as _q
 from collectorlink.functions import repair_id
 
 CID = "cluster_stage1_id"
@@ -60,3 +61,18 @@ def approx_frequent_surnames(occurrences: DataFrame, min_share: float = 0.01) ->
     # the total is a scalar subquery: computed once and used as a constant
     total = occ.agg(F.count(F.lit(1))).scalar()
     return counts.select("surname", (F.col("_n") / total).alias("share")).filter(F.col("share") >= min_share)
+
+
+# --- exact DuckDB statements the estimates are checked against ---------------
+
+
+
+EXACT_DISTINCT_SURNAMES_SQL = """SELECT datasetkey, CAST(count(DISTINCT recordedby_first_familyname) AS DOUBLE) AS distinct_surnames
+FROM occurrences WHERE datasetkey IS NOT NULL GROUP BY datasetkey"""
+
+EXACT_FREQUENT_SURNAMES_SQL = """WITH c AS (SELECT recordedby_first_familyname AS surname, count(*) AS n FROM occurrences
+  WHERE recordedby_first_familyname IS NOT NULL GROUP BY 1)
+SELECT surname, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n / (SELECT sum(n) FROM c) >= 0.01"""
+
+EXACT_TRIP_SIZES_SQL = f"""SELECT {_q.repair_sql('cluster_stage1_id')} AS cid, count(*) AS size, min(countrycode) AS countrycode
+FROM occurrences WHERE {_q.repair_sql('cluster_stage1_id')} <> -1 GROUP BY 1"""

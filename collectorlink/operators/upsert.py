@@ -66,3 +66,22 @@ def upsert_into(spark, updates: DataFrame, table_path: str, key: str = "gbifid",
     out = next_version_path(spark, table_path)
     latest_versions(merged, key, stamp).write.mode("error").parquet(out)
     return out
+
+
+# --- DuckDB statements of the results, over the input tables ---------------
+
+def _best_sql(cols: str) -> str:
+    from collectorlink.schemas import OCCURRENCE_COLUMNS
+
+    order = ", ".join(f"CAST({n} AS VARCHAR) ASC NULLS FIRST" for n, _ in OCCURRENCE_COLUMNS)
+    return f"""SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY gbifid ORDER BY lastinterpreted DESC NULLS LAST, {order}) AS _rn
+  FROM occurrences WHERE gbifid IS NOT NULL) WHERE _rn = 1"""
+
+
+UPSERT_OCCURRENCES_SQL = _best_sql("* EXCLUDE (_rn)")
+STREAM_OCCURRENCE_UPSERT_SQL = _best_sql(
+    "gbifid, cluster_stage1_id, recordedby_first_familyname, recordnumber_mainnumber, year, eventdate, datasetkey, lastinterpreted"
+)
+INTERPRETATION_VOLUME_BY_DAY_SQL = """SELECT CAST(lastinterpreted AS DATE) AS day, datasetkey, count(*) AS rows
+FROM occurrences GROUP BY 1, 2"""

@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collectorlink.operators import (
+    approx,
     attribution,
     claims,
     curation,
     datasets,
     keys,
+    network,
     profiles,
     quality,
     reconcile,
     reports,
     search,
+    upsert,
 )
 from collectorlink.plans import linkage
 from collectorlink.plans.linkage import Linkage
 from collectorlink.session import scratch_dir
-from collectorlink.sources import exports
+from collectorlink.sources import exports, files
 from collectorlink.sources.tables import Tables
 
 
@@ -371,3 +374,30 @@ def write_trip_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = reports.export_localities(Tables(spark, tables_dir).occurrences)
     exports.write_trip_exports(rows, out)
     return exports.read_trip_exports(spark, out, reports.LOCALITY_COLUMNS, exports.locality_types())
+
+
+# --- estimates, networks and versions -----------------------------------------
+
+
+def approx_distinct_surnames_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_surnames_per_dataset(Tables(spark, tables_dir).occurrences)
+
+
+def approx_trip_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_trip_size_quantiles(Tables(spark, tables_dir).occurrences)
+
+
+def approx_frequent_surnames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_frequent_surnames(Tables(spark, tables_dir).occurrences)
+
+
+def co_collector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.co_collector_components(_linkage(spark, tables_dir).evidence)
+
+
+def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every occurrence row, as an arriving update, into an empty current table."""
+    occ = Tables(spark, tables_dir).occurrences
+    table = scratch_dir(spark, "current-occurrences")
+    upsert.upsert_into(spark, occ, table)
+    return spark.read.parquet(files.latest_complete_version(spark, table))
