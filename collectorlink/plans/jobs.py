@@ -18,6 +18,7 @@ from collectorlink.operators import (
     datasets,
     keys,
     network,
+    predict,
     profiles,
     quality,
     reconcile,
@@ -401,3 +402,18 @@ def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = scratch_dir(spark, "current-occurrences")
     upsert.upsert_into(spark, occ, table)
     return spark.read.parquet(files.latest_complete_version(spark, table))
+
+
+def predict_trip_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on curator assignments, then predict conflicted and unclaimed trips."""
+    t = Tables(spark, tables_dir)
+    lk = Linkage.from_tables(t)
+    # the evidence feeds several joins below; a reliable checkpoint cuts its lineage
+    evidence = lk.evidence.checkpoint()
+    consensus = attribution.trip_consensus(evidence)
+    ev_keys = keys.build_event_keys(t.occurrences)
+    feats = predict.candidate_features(
+        evidence, consensus, t.occurrences, ev_keys, lk.verified, lk.profile_table, t.trip_summaries
+    ).checkpoint()
+    model = predict.train(predict.labelled(feats, t.trip_assignments))
+    return predict.predict_trip_collector(feats, predict.target_trips(evidence, consensus, t.occurrences), model)
