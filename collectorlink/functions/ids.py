@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +29,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Trim Unicode white space (tabs and no-break spaces too) from both ends."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_WS, "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def repair_id(c: str | Column) -> Column:
