@@ -56,6 +56,12 @@ def mid_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dirs():
+    root = data_root()
+    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}
+
+
 @pytest.fixture()
 def tmp_out(spark):
     from collectorlink.session import scratch_dir
