@@ -3,12 +3,13 @@ of curator trip assignments against the claim-based consensus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectorlink import sqlparts as _q
 from collectorlink.functions import repair_id, strip_object, strip_subject
 from collectorlink.operators.claims import RECORDED_BY
+from collectorlink.operators.ranking import number_rows
 
 CID = "cluster_stage1_id"
 
@@ -26,15 +27,15 @@ def collector_activity_by_year(attributed: DataFrame) -> DataFrame:
 def conflict_worklist(conflicts: DataFrame, summaries: DataFrame) -> DataFrame:
     """Conflicting trips ranked by supplied size, with the competing values.
 
-    The ranking is a single global order over the conflicts -- one row per
-    trip, far fewer than specimens -- computed with a range-partitioned sort.
+    The ranking is one global order, numbered by ``ranking.number_rows``
+    (range-partitioned sort plus per-partition offsets), never in one task.
     """
     sizes = summaries.select(repair_id(CID).alias(CID), "num_records").filter(F.col(CID).isNotNull())
     sizes = sizes.groupBy(CID).agg(F.min("num_records").alias("num_records"))
     j = conflicts.join(sizes, CID, "left")
-    w = Window.orderBy(F.desc_nulls_last("num_records"), F.asc(CID))
-    return j.select(
-        F.row_number().over(w).cast("int").alias("rank"),
+    ranked = number_rows(j, [F.desc_nulls_last("num_records"), F.asc(CID)], name="rank")
+    return ranked.select(
+        "rank",
         CID,
         "num_records",
         F.size("objects").cast("int").alias("people"),

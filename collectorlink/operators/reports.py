@@ -7,12 +7,13 @@ single-parameter variants are filters over the same plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectorlink import sqlparts as _q
 from collectorlink.functions import repair_id
 from collectorlink.functions.iri import OCCURRENCE_URL, PERSON_URL
+from collectorlink.operators.ranking import number_rows
 
 CID = "cluster_stage1_id"
 EN_DASH = "–"
@@ -225,13 +226,15 @@ def trip_occurrences(occurrences: DataFrame, cid: int | None) -> DataFrame:
 def trip_itinerary(occurrences: DataFrame) -> DataFrame:
     """Each trip's specimens numbered in date-text order."""
     occ = _clustered(occurrences).select(CID, "gbifid", "eventdate", "locality", "hascoordinate")
-    w = Window.partitionBy(CID).orderBy(
+    order = [
         F.asc_nulls_first("eventdate"),
         F.asc_nulls_last("gbifid"),
         F.asc_nulls_first("locality"),
         F.asc_nulls_first("hascoordinate"),
-    )
-    return occ.select(CID, F.row_number().over(w).cast("int").alias("seq"), "gbifid", "eventdate", "locality", "hascoordinate")
+    ]
+    # numbered without a per-trip window, so a very large trip is spread over tasks
+    numbered = number_rows(occ, order, group=CID, name="seq")
+    return numbered.select(CID, "seq", "gbifid", "eventdate", "locality", "hascoordinate")
 
 
 def trip_extent(occurrences: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ class Linkage:
             trip_summaries=tables.trip_summaries,
         )
 
+    def materialize(self, *stages: str) -> "Linkage":
+        """Compute the named stages once and cut their lineage.
+
+        Each stage is written as a reliable checkpoint to the shared
+        checkpoint folder, in the order given, so later stages build on the
+        written data and a lost executor never recomputes earlier ones.
+        """
+        for name in stages:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
+    def with_stage(self, name: str, df: DataFrame) -> "Linkage":
+        """Use ``df`` (for example a stage read back from storage) as a stage."""
+        self.__dict__[name] = df
+        return self
+
     @cached_property
     def typed_occurrences(self) -> DataFrame:
         return attribution.type_occurrences(self.occurrences)
@@ -101,8 +117,11 @@ def linkage_summary(lk: Linkage) -> DataFrame:
     """Rows in and out of each stage, and the people and trips mapped.
 
     Each metric is a one-row aggregate; they are unioned into one table.
-    Stages used by several metrics are shared lazily within the plan.
+    The stages most metrics share are materialised first.
     """
+    # the verified claims and the trip evidence feed most metrics
+    lk.materialize("verified", "evidence")
+
     def metric(name: str, df: DataFrame, agg=None) -> DataFrame:
         value = agg if agg is not None else F.count(F.lit(1))
         return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
