@@ -76,16 +76,17 @@ def _needs_fill() -> F.Column:
 def backfill(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Fill null ``Family``/``Given`` of incomplete ORCIDs from the registry.
 
-    Only rows that lack a name and carry a well-formed ORCID are joined to
-    the registry; every other row passes through untouched.  A row lacking a
-    name is exactly what lists its ORCID as incomplete, so this equals
-    filling the rows of incomplete ORCIDs.  Other columns of ``rows`` are kept.
+    Only rows that lack a name and carry a well-formed ORCID take a registry
+    answer (the join condition says so); every other row passes through
+    untouched.  A row lacking a name is exactly what lists its ORCID as
+    incomplete, so this equals filling the rows of incomplete ORCIDs.  Callers
+    pass reduced rows (distinct triples, or the claims of chosen people), so
+    the join sees few rows.  Other columns of ``rows`` are kept.
     """
     cols = rows.columns
-    needs = rows.filter(_needs_fill())
-    rest = rows.filter(~_needs_fill())
     reg = _registry_names(registry)
-    filled = needs.join(reg, needs["Object"] == reg["reg_id"], "left").select(
+    filled = rows.join(reg, (rows["Object"] == reg["reg_id"]) & _needs_fill(), "left")
+    return filled.select(
         *[
             F.coalesce(F.col("Family"), F.col("reg_family")).alias("Family")
             if c == "Family"
@@ -95,7 +96,6 @@ def backfill(rows: DataFrame, registry: DataFrame) -> DataFrame:
             for c in cols
         ]
     )
-    return rest.unionByName(filled)
 
 
 def backfill_profile_names(named: DataFrame, registry: DataFrame) -> DataFrame:
@@ -123,6 +123,26 @@ def build_profile_table(named: DataFrame, registry: DataFrame) -> DataFrame:
     return backfill(triples, registry).distinct()
 
 
+def published_names(profiles: DataFrame, registry: DataFrame) -> DataFrame:
+    """Published ``(Object, Family, Given)`` of every id a verified claim can cite.
+
+    A verified claim's person is a profile key (ORCID, else Wikidata id), and
+    the names the profile table publishes for it -- the named-claim lookup of
+    that id, then the registry backfill -- depend on the id alone.  So they
+    are computed once from the profiles and the registry, without the claims;
+    the profile table is this table restricted to ids holding a verified
+    claim.
+    """
+    ids = profiles.select(F.coalesce("ORCID", "wikidata").alias("Object")).filter(F.col("Object").isNotNull()).distinct()
+    named = name_claims(ids.withColumn("Subject", F.lit(None).cast("bigint")), profiles)
+    return build_profile_table(named, registry)
+
+
+def profile_table_from_names(names: DataFrame, verified: DataFrame) -> DataFrame:
+    """The profile table: published names of the people holding a verified claim."""
+    return names.join(verified.select("Object"), "Object", "left_semi")
+
+
 def top_families(named: DataFrame, registry: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` family names with most named claims after backfill.
 

@@ -84,13 +84,19 @@ class Linkage:
     def incomplete(self) -> DataFrame:
         return profiles.incomplete_orcids(self.named)
 
+    @cached_property
+    def person_names(self) -> DataFrame:
+        return profiles.published_names(self.profiles, self.person_registry)
+
     @cached_property
     def profile_table(self) -> DataFrame:
-        return profiles.build_profile_table(self.named, self.person_registry)
+        return profiles.profile_table_from_names(self.person_names, self.verified)
 
     @cached_property
     def evidence(self) -> DataFrame:
-        return attribution.trip_evidence(self.verified, self.occurrences, self.profile_table)
+        # the names depend only on the person, so the evidence joins the
+        # static names table rather than one rebuilt from the verified claims
+        return attribution.trip_evidence(self.verified, self.occurrences, self.person_names)
 
     @cached_property
     def consensus(self) -> DataFrame:

@@ -174,16 +174,9 @@ CONSENSUS_SCHEMA = (
 
 
 def person_names(profiles_df: DataFrame, registry: DataFrame) -> DataFrame:
-    """Published names of every id a verified claim can cite.
-
-    A verified claim's person is a profile key (ORCID, else Wikidata id); its
-    published names are the named-claim lookup of that id followed by the
-    registry backfill, which depend on the id alone.  So they can be
-    computed once, statically, for all keys.
-    """
-    ids = profiles_df.select(F.coalesce("ORCID", "wikidata").alias("Object")).filter(F.col("Object").isNotNull()).distinct()
-    named = profiles.name_claims(ids.withColumn("Subject", F.lit(None).cast("bigint")), profiles_df)
-    return profiles.build_profile_table(named, registry)
+    """Published names of every id a verified claim can cite (see
+    ``operators.profiles.published_names``); static, so streams join it."""
+    return profiles.published_names(profiles_df, registry)
 
 
 def stream_trip_attribution(
