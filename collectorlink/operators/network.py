@@ -7,37 +7,38 @@ trip takes the smallest label of its people, a person the smallest label of
 its trips, until no label changes.  Each round is two aggregations over the
 edge table (each combining map-side), and the lineage is cut after every
 round with a reliable checkpoint in the shared checkpoint folder, so a lost
-executor recomputes at most one round.
+executor recomputes at most one round.  The number of rounds grows with the
+longest chain of shared trips, not with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+
 CID = "cluster_stage1_id"
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(Object, component)`` for a bipartite ``(cluster_stage1_id, Object)`` edge table.
 
     ``component`` is the smallest ``Object`` reachable through shared trips.
+    Each round carries every person's previous label next to the new one and
+    counts the changes with an observed metric on the same job that
+    checkpoints the round, so a round costs one job.
     """
     e = edges.select(CID, "Object").distinct().checkpoint()
-    labels = e.select("Object").distinct().withColumn("label", F.col("Object")).checkpoint()
-    for _ in range(max_rounds):
-        trip_label = e.join(labels, "Object").groupBy(CID).agg(F.min("label").alias("tlabel"))
-        new = (
-            e.join(trip_label, CID)
-            .groupBy("Object")
-            .agg(F.min("tlabel").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "Object").filter(
-            F.col("label") != F.col("old")
+    labels = e.select("Object").distinct().withColumn("label", F.col("Object"))
+    for i in range(max_rounds):
+        el = e.join(labels, "Object")
+        trip_label = el.groupBy(CID).agg(F.min("label").alias("tlabel"))
+        new = el.join(trip_label, CID).groupBy("Object").agg(
+            F.min("tlabel").alias("label"), F.min("label").alias("_old")
         )
-        labels = new
-        if changed.isEmpty():
+        obs = Observation(f"label-changes-{i}")
+        labels = new.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old").checkpoint()
+        if obs.get["changed"] == 0:
             break
     return labels.select("Object", F.col("label").alias("component"))
 

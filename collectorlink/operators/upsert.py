@@ -11,37 +11,49 @@ grouping, or merging the same batch twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def version_order(columns: list[str], stamp: str) -> F.Column:
-    """Sort key whose minimum is the best version.
+# Ends each column's text in the sort key; sorts below every other character.
+_END = "\u0000"
 
-    Present stamps before missing ones, newest stamp first, then each
-    column's text with nulls first.
+
+def text_order_key(columns: list[str]) -> F.Column:
+    """One string whose order is the column-by-column text order, nulls first.
+
+    Each column contributes a presence flag (``0`` null, ``1`` present), its
+    text and an end mark that sorts below any character, so comparing two keys
+    compares the first column, then the second, and so on; strings compare by
+    code point.  Text containing U+0000 would need a different end mark.
     """
-    text = [F.col(c).cast("string") for c in columns]
-    return F.struct(
-        F.col(stamp).isNull().alias("_no_stamp"),
-        (-F.unix_micros(F.col(stamp))).alias("_age"),
-        *[F.struct(t.isNotNull().alias("p"), F.coalesce(t, F.lit("")).alias("v")).alias(f"_t{i}") for i, t in enumerate(text)],
-    )
+    parts = [
+        F.concat(
+            F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")),
+            F.coalesce(F.col(c).cast("string"), F.lit("")),
+            F.lit(_END),
+        )
+        for c in columns
+    ]
+    return F.concat(*parts)
 
 
 def latest_versions(df: DataFrame, key: str = "gbifid", stamp: str = "lastinterpreted") -> DataFrame:
     """One row per non-null ``key``: its best version.
 
-    A single ``min`` over (sort key, row) per key; partial minima combine
-    map-side, so even a key with very many versions never gathers its rows
-    in one task.
+    ``row_number() = 1`` per key over (newest stamp, smallest text), which
+    Spark plans as a window group limit: every map task keeps only its best
+    version per key before the shuffle, so a key with very many versions never
+    sends them all to one task.
     """
     cols = df.columns
-    rows = df.filter(F.col(key).isNotNull())
-    best = rows.groupBy(key).agg(
-        F.min(F.struct(version_order(cols, stamp).alias("_o"), F.struct(*[F.col(c) for c in cols]).alias("_r"))).alias("_w")
+    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(stamp), F.asc("_order"))
+    ranked = (
+        df.filter(F.col(key).isNotNull())
+        .withColumn("_order", text_order_key(cols))
+        .withColumn("_rn", F.row_number().over(w))
     )
-    return best.select(*[F.col(f"_w._r.`{c}`").alias(c) for c in cols])
+    return ranked.filter(F.col("_rn") == 1).select(*cols)
 
 
 def merge_versions(current: DataFrame, updates: DataFrame, key: str = "gbifid", stamp: str = "lastinterpreted") -> DataFrame:
