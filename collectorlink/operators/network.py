@@ -13,7 +13,7 @@ longest chain of shared trips, not with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,21 +24,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(Object, component)`` for a bipartite ``(cluster_stage1_id, Object)`` edge table.
 
     ``component`` is the smallest ``Object`` reachable through shared trips.
-    Each round carries every person's previous label next to the new one and
-    counts the changes with an observed metric on the same job that
-    checkpoints the round, so a round costs one job.
+    Each round carries every person's previous label next to the new one, so
+    the change test is a scan of the round's checkpoint rather than another
+    join.
     """
     e = edges.select(CID, "Object").distinct().checkpoint()
     labels = e.select("Object").distinct().withColumn("label", F.col("Object"))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         el = e.join(labels, "Object")
         trip_label = el.groupBy(CID).agg(F.min("label").alias("tlabel"))
         new = el.join(trip_label, CID).groupBy("Object").agg(
             F.min("tlabel").alias("label"), F.min("label").alias("_old")
         )
-        obs = Observation(f"label-changes-{i}")
-        labels = new.observe(obs, F.count_if(F.col("label") != F.col("_old")).alias("changed")).drop("_old").checkpoint()
-        if obs.get["changed"] == 0:
+        new = new.checkpoint()
+        labels = new.drop("_old")
+        # a cheap scan of the written round
+        if new.filter(F.col("label") != F.col("_old")).isEmpty():
             break
     return labels.select("Object", F.col("label").alias("component"))
 
