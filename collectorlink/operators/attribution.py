@@ -52,13 +52,26 @@ def sole_claims(verified: DataFrame) -> DataFrame:
     )
 
 
+def left_join_keeping_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` left-joined to ``right``; rows with a null key bypass the join.
+
+    A null key never matches, but a shuffle sends every null key to the same
+    task; routing those rows around the join keeps a frequent null from
+    landing in one task.  The right side's columns are null for them.
+    """
+    matched = left.filter(F.col(left_key).isNotNull()).join(right, left[left_key] == right[right_key], "left")
+    missing = left.filter(F.col(left_key).isNull())
+    for f in right.schema.fields:
+        missing = missing.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(missing)
+
+
 def attribute_specimens(typed_occurrences: DataFrame, verified: DataFrame) -> DataFrame:
     """Every occurrence row plus the person of its only verified claim, else null."""
     sole = sole_claims(verified)
     cols = typed_occurrences.columns
-    return typed_occurrences.join(
-        sole, typed_occurrences["gbifid"] == sole["_subject"], "left"
-    ).select(*cols, "bionomia_profile_id")
+    joined = left_join_keeping_nulls(typed_occurrences, sole, "gbifid", "_subject")
+    return joined.select(*cols, "bionomia_profile_id")
 
 
 def trip_evidence(verified: DataFrame, occurrences: DataFrame, profile_table: DataFrame) -> DataFrame:
@@ -134,9 +147,7 @@ def attribute_trips(typed_summaries: DataFrame, consensus: DataFrame) -> DataFra
     """Every trip summary row plus the consensus person of its trip, else null."""
     cons = consensus.select(F.col(CID).alias("_cid"), F.col("Object").alias("profile_Object"))
     cols = typed_summaries.columns
-    return typed_summaries.join(cons, typed_summaries[CID] == cons["_cid"], "left").select(
-        *cols, "profile_Object"
-    )
+    return left_join_keeping_nulls(typed_summaries, cons, CID, "_cid").select(*cols, "profile_Object")
 
 
 def profile_coverage(evidence: DataFrame) -> DataFrame:

@@ -155,15 +155,21 @@ def who_was_there_batch(summaries: DataFrame, requests: DataFrame, base: str = T
     """Who-was-there for the year of every request.
 
     The range condition becomes an equi-join: each trip is expanded into the
-    years of its interval (a trip spans few years; inverted or open intervals
-    expand to nothing), then joined to the requests on the year.  Summary
-    columns are projected before the expansion.
+    years of its interval that fall within the span of requested years
+    (inverted or open intervals expand to nothing), then joined to the
+    requests on the year.  Clipping to the requested span keeps a junk
+    interval from expanding into millions of rows and loses no match.  The
+    span is two scalar subqueries over the requests.
     """
+    req = requests.select("request_id", F.col("year").alias("_ry")).filter(F.col("_ry").isNotNull())
+    lo = req.agg(F.min("_ry")).scalar()
+    hi = req.agg(F.max("_ry")).scalar()
     t = summaries.select(
         repair_id(CID).alias(CID), "recordedby_first_familyname", "year_min", "year_max"
     ).filter(F.col("year_min").isNotNull() & F.col("year_max").isNotNull() & (F.col("year_min") <= F.col("year_max")))
-    years = t.withColumn("_year", F.explode(F.sequence("year_min", "year_max")))
-    req = requests.select("request_id", F.col("year").alias("_ry")).filter(F.col("_ry").isNotNull())
+    start, stop = F.greatest(F.col("year_min"), lo), F.least(F.col("year_max"), hi)
+    t = t.filter(start <= stop)
+    years = t.withColumn("_year", F.explode(F.sequence(start, stop)))
     j = req.join(years, req["_ry"] == years["_year"], "inner")
     return j.select(
         "request_id", _trip_link(base).alias("link"), CID, "recordedby_first_familyname", "year_min", "year_max"
