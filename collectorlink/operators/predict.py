@@ -31,7 +31,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from collectorlink.functions import names_agree, repair_id, trim_ws
+from collectorlink.functions import name_tokens, names_agree, repair_id, trim_ws
 from collectorlink.operators.keys import KEY
 
 CID = "cluster_stage1_id"
@@ -78,7 +78,8 @@ def candidate_features(
         F.count(F.lit(1)).alias("direct_rows"), F.count_distinct("gbifid").alias("direct_specimens")
     )
 
-    # duplicate support: claims on specimens sharing an event key, aggregated per key first
+    # duplicate support: claims on specimens sharing an event key, aggregated
+    # per key first; the trip side is reduced to distinct (trip, key) pairs
     claimed = verified.select(F.col("Subject").alias("gbifid"), "Object").distinct()
     key_people = (
         event_keys.select("gbifid", KEY).distinct()
@@ -86,7 +87,7 @@ def candidate_features(
         .groupBy(KEY, "Object")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    trip_keys = event_keys.join(occ.select(CID, "gbifid").distinct(), "gbifid").select(CID, "gbifid", KEY).distinct()
+    trip_keys = event_keys.join(occ.select(CID, "gbifid"), "gbifid").select(CID, KEY).distinct()
     dup = trip_keys.join(key_people, KEY).groupBy(CID, "Object").agg(F.sum("_n").alias("duplicate_rows"))
 
     cand = direct.join(dup, [CID, "Object"], "full_outer").na.fill(0, ["direct_rows", "direct_specimens", "duplicate_rows"])
@@ -95,17 +96,31 @@ def candidate_features(
     fam = profile_table.groupBy("Object").agg(F.min("Family").alias("Family"))
     cand = cand.join(fam, "Object", "left")
 
-    # surname agreement with the trip's specimens, computed per distinct (trip, surname)
+    # surname agreement with the trip's specimens.  Spellings and candidates
+    # meet only on a shared token (or an equal folded name), so the joins emit
+    # agreeing pairs only, never every candidate with every spelling.
     spellings = occ.filter(F.col("surname").isNotNull()).groupBy(CID, "surname").agg(F.count(F.lit(1)).alias("_sn"))
+    totals = spellings.groupBy(CID).agg(F.sum("_sn").alias("_total"))
+    sp_tokens = spellings.select(CID, "surname", "_sn", F.explode(F.array_distinct(name_tokens("surname"))).alias("_tok"))
+    cand_tokens = cand.filter(F.col("Family").isNotNull()).select(
+        CID, "Object", F.explode(F.array_distinct(name_tokens("Family"))).alias("_tok")
+    )
+    agree_pairs = cand_tokens.join(sp_tokens, [CID, "_tok"]).select(CID, "Object", "surname", "_sn").distinct()
+    agreeing = agree_pairs.groupBy(CID, "Object").agg(F.sum("_sn").alias("_agree"))
+    folded_pairs = cand.filter(F.col("Family").isNotNull()).select(CID, "Object", _folded("Family").alias("_fold")).join(
+        spellings.select(CID, _folded("surname").alias("_fold"), "_sn"), [CID, "_fold"]
+    )
+    folded = folded_pairs.groupBy(CID, "Object").agg(F.sum("_sn").alias("_fagree"))
     agree = (
-        cand.select(CID, "Object", "Family")
-        .join(spellings, CID)
-        .groupBy(CID, "Object")
-        .agg(
-            (F.sum(F.when(names_agree("surname", "Family"), F.col("_sn")).otherwise(0)) / F.sum("_sn")).alias("agree_share"),
-            (
-                F.sum(F.when(_folded("surname") == _folded("Family"), F.col("_sn")).otherwise(0)) / F.sum("_sn")
-            ).alias("folded_agree_share"),
+        cand.select(CID, "Object")
+        .join(totals, CID, "left")
+        .join(agreeing, [CID, "Object"], "left")
+        .join(folded, [CID, "Object"], "left")
+        .select(
+            CID,
+            "Object",
+            (F.coalesce("_agree", F.lit(0)) / F.col("_total")).alias("agree_share"),
+            (F.coalesce("_fagree", F.lit(0)) / F.col("_total")).alias("folded_agree_share"),
         )
     )
     summ = summaries.select(repair_id(CID).alias(CID), F.col("recordedby_first_familyname").alias("_ssur")).filter(
