@@ -37,9 +37,15 @@ LOCALITY_COLUMNS = [
 ]
 
 
-def _clustered(occurrences: DataFrame) -> DataFrame:
-    """Occurrences with a usable trip id (repaired, present, not -1)."""
-    return occurrences.withColumn(CID, repair_id(CID)).filter(F.col(CID) != -1)
+def _clustered(occurrences: DataFrame, cid: int | None = None) -> DataFrame:
+    """Occurrences with a usable trip id (repaired, present, not -1).
+
+    With ``cid``, the rows of that one trip instead (any id is honoured).
+    """
+    occ = occurrences.withColumn(CID, repair_id(CID))
+    if cid is not None:
+        return occ.filter(F.col(CID) == F.lit(cid))
+    return occ.filter(F.col(CID) != -1)
 
 
 def _link(href: F.Column, label: F.Column) -> F.Column:
@@ -88,9 +94,14 @@ def trip_report(attributed_trips: DataFrame) -> DataFrame:
     )
 
 
-def occurrence_report(occurrences: DataFrame) -> DataFrame:
-    """Identifying fields, trip, coordinates, record link and trip membership."""
+def occurrence_report(occurrences: DataFrame, gbifid: int | None = None) -> DataFrame:
+    """Identifying fields, trip, coordinates, record link and trip membership.
+
+    Every occurrence, or those of one ``gbifid``.
+    """
     cid = repair_id(CID)
+    if gbifid is not None:
+        occurrences = occurrences.filter(F.col("gbifid") == F.lit(gbifid))
     return occurrences.select(
         "gbifid",
         "scientificname",
@@ -189,15 +200,17 @@ def export_trip_claims(occurrences: DataFrame, assignments: DataFrame) -> DataFr
 
 def export_localities(occurrences: DataFrame, cids: list[int] | None = None) -> DataFrame:
     """Locality and collector fields of every specimen of every trip (or of ``cids``)."""
-    occ = _clustered(occurrences)
+    occ = occurrences.withColumn(CID, repair_id(CID))
     if cids is not None:
         occ = occ.filter(F.col(CID).isin(list(cids)))
+    else:
+        occ = occ.filter(F.col(CID) != -1)
     return occ.select(*LOCALITY_COLUMNS)
 
 
-def trip_points(occurrences: DataFrame) -> DataFrame:
-    """Mappable specimens of every trip: both coordinates present (0.0 counts)."""
-    occ = _clustered(occurrences).filter(
+def trip_points(occurrences: DataFrame, cid: int | None = None) -> DataFrame:
+    """Mappable specimens of every trip (or of ``cid``): both coordinates present (0.0 counts)."""
+    occ = _clustered(occurrences, cid).filter(
         F.col("decimallatitude").isNotNull() & F.col("decimallongitude").isNotNull()
     )
     return occ.select(
@@ -229,9 +242,9 @@ def trip_occurrences(occurrences: DataFrame, cid: int | None) -> DataFrame:
     return occ.filter(F.col(CID) == F.lit(cid)).select(*TRIP_OCCURRENCE_COLUMNS)
 
 
-def trip_itinerary(occurrences: DataFrame) -> DataFrame:
-    """Each trip's specimens numbered in date-text order."""
-    occ = _clustered(occurrences).select(CID, "gbifid", "eventdate", "locality", "hascoordinate")
+def trip_itinerary(occurrences: DataFrame, cid: int | None = None) -> DataFrame:
+    """Each trip's (or one trip's) specimens numbered in date-text order."""
+    occ = _clustered(occurrences, cid).select(CID, "gbifid", "eventdate", "locality", "hascoordinate")
     order = [
         F.asc_nulls_first("eventdate"),
         F.asc_nulls_last("gbifid"),
@@ -243,9 +256,9 @@ def trip_itinerary(occurrences: DataFrame) -> DataFrame:
     return numbered.select(CID, "seq", "gbifid", "eventdate", "locality", "hascoordinate")
 
 
-def trip_extent(occurrences: DataFrame) -> DataFrame:
-    """Mapped points per trip and their bounding box (null box when none)."""
-    occ = _clustered(occurrences).select(CID, "decimallatitude", "decimallongitude")
+def trip_extent(occurrences: DataFrame, cid: int | None = None) -> DataFrame:
+    """Mapped points per trip (or of ``cid``) and their bounding box (null box when none)."""
+    occ = _clustered(occurrences, cid).select(CID, "decimallatitude", "decimallongitude")
     both = F.col("decimallatitude").isNotNull() & F.col("decimallongitude").isNotNull()
     lat = F.when(both, F.col("decimallatitude"))
     lon = F.when(both, F.col("decimallongitude"))

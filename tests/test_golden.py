@@ -123,3 +123,23 @@ def test_profile_coverage(spark, lk):
     cov = {r.Object: r for r in attribution.profile_coverage(lk.evidence).collect()}
     assert cov[ORCID].trips == 1 and cov[ORCID].specimens == 1 and cov[ORCID].surnames == ["Tan"]
     assert cov["Q9004"].surnames == ["WILDE", "Wilde"]
+
+
+def test_single_trip_and_single_specimen_variants(spark, lk):
+    assert ids(reports.trip_itinerary(lk.occurrences, 1)) == [101, 102, 103]
+    assert ids(reports.trip_points(lk.occurrences, 2)) == [104]
+    assert reports.trip_extent(lk.occurrences, -1).first().points == 0  # an explicit id, noise included
+    assert ids(reports.occurrence_report(lk.occurrences, 105)) == [105]
+    assert ids(reports.export_localities(lk.occurrences, [-1])) == [108]
+    reg = golden.dataset_registry(spark)
+    assert {r.datasetkey for r in datasets.contributing_datasets(lk.occurrences, reg, 2).collect()} == {"ds-a", "ds-x"}
+
+
+def test_key_options_and_facets(spark, lk):
+    from collectorlink.operators import quality
+
+    deduped = keys.build_keys(lk.occurrences, ["recordedby_first_familyname", "year"], sep="|", dest_field="k", dedupe=True)
+    assert deduped.columns == ["gbifid", "k"]
+    assert sorted(r.k for r in deduped.collect()) == ["Smith|1980", "Tan|1964", "Tan|1965", "WILDE|1990", "Wilde|1990"]
+    f = {r.datasetkey: r.rows for r in quality.facet_counts(lk.occurrences, "datasetkey", {"year": 1964}).collect()}
+    assert f == {"ds-a": 1, "ds-b": 1}
