@@ -49,3 +49,19 @@ def co_collector_components(evidence: DataFrame) -> DataFrame:
     comp = connected_components(evidence.select(CID, "Object"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("Object", "component", "size")
+
+
+# --- DuckDB statement of the result, over the input tables -----------------
+
+def _components_sql() -> str:
+    from collectorlink import sqlparts as q
+
+    return f"""WITH RECURSIVE {q.EVIDENCE_CTE},
+e AS (SELECT DISTINCT cluster_stage1_id AS t, Object AS o FROM ev),
+adj AS (SELECT DISTINCT x.o AS a, y.o AS b FROM e x JOIN e y ON x.t = y.t),
+reach(a, b) AS (SELECT a, b FROM adj UNION SELECT r.a, adj.b FROM reach r JOIN adj ON r.b = adj.a),
+comp AS (SELECT a AS Object, min(b) AS component FROM reach GROUP BY a)
+SELECT Object, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+
+CO_COLLECTOR_COMPONENTS_SQL = _components_sql()

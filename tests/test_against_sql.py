@@ -11,6 +11,7 @@ from collectorlink.operators import claims as C
 from collectorlink.operators import curation as CU
 from collectorlink.operators import datasets as D
 from collectorlink.operators import keys as K
+from collectorlink.operators import network as N
 from collectorlink.operators import profiles as P
 from collectorlink.operators import quality as Q
 from collectorlink.operators import reconcile as R
@@ -85,6 +86,7 @@ CASES = {
     "assignment_check": CU.ASSIGNMENT_CHECK_SQL,
     "new_claims_for_trips": CU.NEW_CLAIMS_FOR_TRIPS_SQL,
     "upsert_occurrences": U.UPSERT_OCCURRENCES_SQL,
+    "co_collector_components": N.CO_COLLECTOR_COMPONENTS_SQL,
 }
 
 
