@@ -97,6 +97,32 @@ def verify_identified_claims(claims: DataFrame, occurrences: DataFrame) -> DataF
     return scope_claims(role_claims(claims, IDENTIFIED_BY), occurrences)
 
 
+def identified_claims_by_person(claims: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Per identifying person: scoped identifiedBy claims, specimens and datasets.
+
+    ``claims`` counts scoped claim rows (repeats included), ``specimens`` the
+    distinct specimens they name and ``datasets`` the distinct non-null
+    datasets of those specimens' occurrence rows.  Claims are reduced to
+    (person, specimen) pairs before they meet the occurrences, so a person
+    with very many claims sends one row per specimen, not per claim.
+    """
+    scoped = verify_identified_claims(claims, occurrences)
+    pairs = scoped.groupBy("Object", "Subject").agg(F.count(F.lit(1)).alias("_n"))
+    per_person = pairs.groupBy("Object").agg(
+        F.sum("_n").alias("claims"), F.count(F.lit(1)).alias("specimens")
+    )
+    ds = occurrences.filter(F.col("gbifid").isNotNull() & F.col("datasetkey").isNotNull()).select(
+        F.col("gbifid").alias("Subject"), "datasetkey"
+    ).distinct()
+    per_ds = pairs.join(ds, "Subject").groupBy("Object").agg(F.count_distinct("datasetkey").alias("datasets"))
+    return per_person.join(per_ds, "Object", "left").select(
+        "Object",
+        F.col("claims").cast("bigint").alias("claims"),
+        "specimens",
+        F.coalesce("datasets", F.lit(0)).cast("bigint").alias("datasets"),
+    )
+
+
 def claim_name_agreement(claims: DataFrame, occurrences: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every scoped collector claim with surname, profile names and agreement.
 
@@ -212,6 +238,12 @@ FROM claims c
 WHERE contains(Predicate, 'identifiedBy')
   AND EXISTS (SELECT 1 FROM occurrences o WHERE o.gbifid = {_q.repair_sql(_q.SUBJ)})"""
 
+IDENTIFIED_CLAIMS_BY_PERSON_SQL = f"""WITH ic AS ({VERIFY_IDENTIFIED_CLAIMS_SQL})
+SELECT ic.Object, count(*) AS claims, count(DISTINCT ic.Subject) AS specimens,
+       (SELECT count(DISTINCT o.datasetkey) FROM occurrences o
+        WHERE o.gbifid IN (SELECT i2.Subject FROM ic i2 WHERE i2.Object = ic.Object)) AS datasets
+FROM ic GROUP BY ic.Object"""
+
 CLAIM_NAME_AGREEMENT_SQL = f"""WITH {_q.RECORDED_CTE}
 SELECT rc.Subject, rc.Object, o.recordedby_first_familyname AS surname, p.Family, p.Given,
        {_q.agree_sql('o.recordedby_first_familyname', 'p.Family')} AS family_name_agreement

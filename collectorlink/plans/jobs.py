@@ -53,6 +53,11 @@ def verify_identified_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claims.verify_identified_claims(t.claims, t.occurrences)
 
 
+def identified_claims_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return claims.identified_claims_by_person(t.claims, t.occurrences)
+
+
 def claim_name_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return claims.claim_name_agreement(t.claims, t.occurrences, t.profiles)

@@ -27,6 +27,7 @@ CASES = {
     "verify_identified_claims": C.VERIFY_IDENTIFIED_CLAIMS_SQL,
     "split_claims_by_role": C.SPLIT_CLAIMS_BY_ROLE_SQL,
     "claim_name_agreement": C.CLAIM_NAME_AGREEMENT_SQL,
+    "identified_claims_by_person": C.IDENTIFIED_CLAIMS_BY_PERSON_SQL,
     "classify_claim_objects": C.CLASSIFY_CLAIM_OBJECTS_SQL,
     "claims_lost_to_profile_key": C.CLAIMS_LOST_TO_PROFILE_KEY_SQL,
     "name_claims": P.NAME_CLAIMS_SQL,
