@@ -94,6 +94,80 @@ def trip_evidence(verified: DataFrame, occurrences: DataFrame, profile_table: Da
     return ev.select(CID, "gbifid", "surname", "Object", "Family", "Given")
 
 
+def _clustered_specimens(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select(
+        "gbifid",
+        repair_id(CID).alias(CID),
+        F.col("recordedby_first_familyname").alias("surname"),
+    ).filter(in_trip() & F.col("surname").isNotNull() & F.col("gbifid").isNotNull())
+
+
+def trip_person_pairs(verified: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The trip evidence reduced to one row per (trip, person), without names.
+
+    Carries the smallest and largest surname and the set of surnames.  Every
+    statistic consensus and conflicts need is a minimum, maximum or distinct
+    set, so reducing first loses nothing, and the later names join sees one
+    row per trip and person instead of one per claim.
+    """
+    vc = verified.select("Subject", "Object")
+    occ = _clustered_specimens(occurrences)
+    ev = vc.join(occ, vc["Subject"] == occ["gbifid"], "inner")
+    return ev.groupBy(CID, "Object").agg(
+        F.min("surname").alias("_psmin"),
+        F.max("surname").alias("_psmax"),
+        F.collect_set("surname").alias("_psurnames"),
+    )
+
+
+def trip_verdicts(pairs: DataFrame, names: DataFrame, with_lists: bool) -> DataFrame:
+    """Per trip: the consensus statistics (and, ``with_lists``, the sorted sets)."""
+    per_person = names.groupBy(F.col("Object").alias("_nobj")).agg(
+        F.min("Family").alias("_pfam"),
+        F.min("Given").alias("_pgiv"),
+        F.collect_set("Family").alias("_pfams"),
+        F.collect_set("Given").alias("_pgivs"),
+    )
+    j = pairs.join(per_person, pairs["Object"] == per_person["_nobj"], "left")
+    aggs = [
+        F.min("Object").alias("_omin"),
+        F.max("Object").alias("_omax"),
+        F.min("_psmin").alias("_smin"),
+        F.max("_psmax").alias("_smax"),
+        F.min("_pfam").alias("Family"),
+        F.min("_pgiv").alias("Given"),
+    ]
+    if with_lists:
+        def merged(c: str) -> F.Column:
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(c))))
+
+        aggs += [
+            F.sort_array(F.collect_set("Object")).alias("objects"),
+            merged("_pfams").alias("families"),
+            merged("_pgivs").alias("givens"),
+            merged("_psurnames").alias("surnames"),
+        ]
+    return j.groupBy(CID).agg(*aggs)
+
+
+def consensus_from_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """``trip_consensus`` computed from trip/person pairs and published names."""
+    v = trip_verdicts(pairs, names, with_lists=False)
+    return v.filter(_is_consensus()).select(
+        CID,
+        F.col("_omin").alias("Object"),
+        "Family",
+        "Given",
+        F.col("_smin").alias("recordedby_first_familyname"),
+    )
+
+
+def conflicts_from_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """``trip_conflicts`` computed from trip/person pairs and published names."""
+    v = trip_verdicts(pairs, names, with_lists=True)
+    return v.filter(~_is_consensus()).select(CID, "objects", "families", "givens", "surnames")
+
+
 def _trip_verdict_aggs(with_lists: bool) -> list[F.Column]:
     aggs = [
         F.min("Object").alias("_omin"),

@@ -152,12 +152,17 @@ def verify_claims(claims: DataFrame, occurrences: DataFrame, profiles: DataFrame
     x profile row (key = Object) whose names agree; repeats stay.  The inner
     join to occurrences also scopes the claims, so no separate semi join is
     needed.  Output: ``Subject, Predicate, Object, family_name_agreement``.
+
+    Profiles are joined first and occurrences last, so the result leaves the
+    join hash-partitioned by specimen id: the trip evidence, which joins the
+    verified claims to the occurrences again on that id, needs no new shuffle
+    of the claims.
     """
     rc = role_claims(claims, RECORDED_BY)
     occ = _occurrence_surnames(occurrences, require_surname=True)
     prof = keyed_profiles(profiles).filter(F.col("Family").isNotNull())
-    joined = rc.join(occ, rc["Subject"] == occ["gbifid"], "inner").join(
-        prof, F.col("Object") == prof["profile_key"], "inner"
+    joined = rc.join(prof, F.col("Object") == prof["profile_key"], "inner").join(
+        occ, F.col("Subject") == occ["gbifid"], "inner"
     )
     return joined.filter(names_agree("surname", "Family")).select(
         "Subject", "Predicate", "Object", F.lit(True).alias("family_name_agreement")

@@ -98,13 +98,19 @@ class Linkage:
         # static names table rather than one rebuilt from the verified claims
         return attribution.trip_evidence(self.verified, self.occurrences, self.person_names)
 
+    @cached_property
+    def trip_pairs(self) -> DataFrame:
+        return attribution.trip_person_pairs(self.verified, self.occurrences)
+
     @cached_property
     def consensus(self) -> DataFrame:
-        return attribution.trip_consensus(self.evidence)
+        # reduced to (trip, person) before the names join; equal to
+        # attribution.trip_consensus over the row-level evidence
+        return attribution.consensus_from_pairs(self.trip_pairs, self.person_names)
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        return attribution.trip_conflicts(self.evidence)
+        return attribution.conflicts_from_pairs(self.trip_pairs, self.person_names)
 
     @cached_property
     def attributed_occurrences(self) -> DataFrame:
@@ -126,7 +132,7 @@ def linkage_summary(lk: Linkage) -> DataFrame:
     The stages most metrics share are materialised first.
     """
     # the verified claims and the trip evidence feed most metrics
-    lk.materialize("verified", "evidence")
+    lk.materialize("verified", "trip_pairs")
 
     def metric(name: str, df: DataFrame, agg=None) -> DataFrame:
         value = agg if agg is not None else F.count(F.lit(1))

@@ -143,3 +143,16 @@ def test_key_options_and_facets(spark, lk):
     assert sorted(r.k for r in deduped.collect()) == ["Smith|1980", "Tan|1964", "Tan|1965", "WILDE|1990", "Wilde|1990"]
     f = {r.datasetkey: r.rows for r in quality.facet_counts(lk.occurrences, "datasetkey", {"year": 1964}).collect()}
     assert f == {"ds-a": 1, "ds-b": 1}
+
+
+def test_pair_reduction_equals_row_evidence(spark, small_dir, odd_dir):
+    from collectorlink.sources.tables import Tables
+
+    for d in (small_dir, odd_dir):
+        big = Linkage.from_tables(Tables(spark, d))
+
+        def rows(df):
+            return sorted((tuple(r) for r in df.collect()), key=repr)
+
+        assert rows(big.consensus) == rows(attribution.trip_consensus(big.evidence))
+        assert rows(big.conflicts) == rows(attribution.trip_conflicts(big.evidence))
