@@ -153,7 +153,7 @@ def trip_verdicts(pairs: DataFrame, names: DataFrame, with_lists: bool) -> DataF
 def consensus_from_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """``trip_consensus`` computed from trip/person pairs and published names."""
     v = trip_verdicts(pairs, names, with_lists=False)
-    return v.filter(_is_consensus()).select(
+    return v.filter(is_consensus()).select(
         CID,
         F.col("_omin").alias("Object"),
         "Family",
@@ -165,7 +165,7 @@ def consensus_from_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
 def conflicts_from_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """``trip_conflicts`` computed from trip/person pairs and published names."""
     v = trip_verdicts(pairs, names, with_lists=True)
-    return v.filter(~_is_consensus()).select(CID, "objects", "families", "givens", "surnames")
+    return v.filter(~is_consensus()).select(CID, "objects", "families", "givens", "surnames")
 
 
 def _trip_verdict_aggs(with_lists: bool) -> list[F.Column]:
@@ -187,7 +187,7 @@ def _trip_verdict_aggs(with_lists: bool) -> list[F.Column]:
     return aggs
 
 
-def _is_consensus() -> F.Column:
+def is_consensus() -> F.Column:
     return (
         (F.col("_omin") == F.col("_omax"))
         & (F.col("_smin") == F.col("_smax"))
@@ -202,7 +202,7 @@ def trip_consensus(evidence: DataFrame) -> DataFrame:
     distinct aggregation and combines map-side.
     """
     agg = evidence.groupBy(CID).agg(*_trip_verdict_aggs(with_lists=False))
-    return agg.filter(_is_consensus()).select(
+    return agg.filter(is_consensus()).select(
         CID,
         F.col("_omin").alias("Object"),
         "Family",
@@ -214,7 +214,7 @@ def trip_consensus(evidence: DataFrame) -> DataFrame:
 def trip_conflicts(evidence: DataFrame) -> DataFrame:
     """Trips with evidence but no consensus, with the sorted conflicting values."""
     agg = evidence.groupBy(CID).agg(*_trip_verdict_aggs(with_lists=True))
-    return agg.filter(~_is_consensus()).select(CID, "objects", "families", "givens", "surnames")
+    return agg.filter(~is_consensus()).select(CID, "objects", "families", "givens", "surnames")
 
 
 def attribute_trips(typed_summaries: DataFrame, consensus: DataFrame) -> DataFrame:

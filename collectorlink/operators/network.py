@@ -25,8 +25,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     ``component`` is the smallest ``Object`` reachable through shared trips.
     Each round carries every person's previous label next to the new one, so
-    the change test is a scan of the round's checkpoint rather than another
-    join.
+    the change test is a scan of the round's checkpoint.
     """
     e = edges.select(CID, "Object").distinct().checkpoint()
     labels = e.select("Object").distinct().withColumn("label", F.col("Object"))

@@ -128,30 +128,40 @@ class Linkage:
 def linkage_summary(lk: Linkage) -> DataFrame:
     """Rows in and out of each stage, and the people and trips mapped.
 
-    Each metric is a one-row aggregate; they are unioned into one table.
-    The stages most metrics share are materialised first.
+    Metrics over the same stage are computed together in one aggregate and
+    unpivoted into ``(metric, value)`` rows; the stages most metrics share
+    are materialised first.
     """
-    # the verified claims and the trip evidence feed most metrics
     lk.materialize("verified", "trip_pairs")
 
-    def metric(name: str, df: DataFrame, agg=None) -> DataFrame:
-        value = agg if agg is not None else F.count(F.lit(1))
-        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+    def metrics(df: DataFrame, **named: F.Column) -> DataFrame:
+        row = df.agg(*[c.cast("bigint").alias(n) for n, c in named.items()])
+        return row.unpivot([], list(named), "metric", "value")
 
+    rows = F.count(F.lit(1))
     rc = role_claims(lk.claims, RECORDED_BY)
+    verdicts = attribution.trip_verdicts(lk.trip_pairs, lk.person_names, with_lists=False).withColumn(
+        "_cons", attribution.is_consensus()
+    )
     parts = [
-        metric("claim_rows", lk.claims),
-        metric("recordedby_claims", rc),
-        metric("scoped_claims", scope_claims(rc, lk.occurrences)),
-        metric("verified_claims", lk.verified),
-        metric("profiles", lk.profile_table),
-        metric("incomplete_orcids", lk.incomplete),
-        metric("single_specimens", lk.multiplicity, F.count_if(F.col("class") == "single")),
-        metric("multiple_specimens", lk.multiplicity, F.count_if(F.col("class") == "multiple")),
-        metric("attributed_occurrences", lk.attributed_occurrences, F.count("bionomia_profile_id")),
-        metric("consensus_trips", lk.consensus),
-        metric("conflict_trips", lk.conflicts),
-        metric("mapped_profiles", lk.consensus, F.count_distinct("Object")),
+        metrics(lk.claims, claim_rows=rows),
+        metrics(rc, recordedby_claims=rows),
+        metrics(scope_claims(rc, lk.occurrences), scoped_claims=rows),
+        metrics(lk.verified, verified_claims=rows),
+        metrics(lk.profile_table, profiles=rows),
+        metrics(lk.incomplete, incomplete_orcids=rows),
+        metrics(
+            lk.multiplicity,
+            single_specimens=F.count_if(F.col("class") == "single"),
+            multiple_specimens=F.count_if(F.col("class") == "multiple"),
+        ),
+        metrics(lk.attributed_occurrences, attributed_occurrences=F.count("bionomia_profile_id")),
+        metrics(
+            verdicts,
+            consensus_trips=F.count_if("_cons"),
+            conflict_trips=F.count_if(~F.col("_cons")),
+            mapped_profiles=F.count_distinct(F.when(F.col("_cons"), F.col("_omin"))),
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:
