@@ -96,3 +96,27 @@ def test_trip_exports_filter(spark, tmp_out):
     back = spark.read.option("header", True).csv(tmp_out)
     assert [int(r.gbifid) for r in back.collect()] == [12]
     assert back.select(F.col("cluster_stage1_id").cast("int")).first()[0] == 2
+
+
+def test_quarantine_written_apart_from_clean_rows(spark, odd_dir, tmp_out):
+    from collectorlink.operators import quality
+    from collectorlink.sources.tables import read_table
+
+    occ = read_table(spark, odd_dir, "occurrences")
+    quality.write_quarantine(occ, f"{tmp_out}/clean", f"{tmp_out}/quarantine")
+    clean = spark.read.parquet(f"{tmp_out}/clean")
+    bad = spark.read.parquet(f"{tmp_out}/quarantine")
+    assert clean.count() + bad.count() == occ.count()
+    assert bad.count() == quality.quarantine_malformed_occurrences(occ).count() > 0
+    assert clean.columns == occ.columns
+    assert bad.filter(F.size("reasons") == 0).count() == 0
+
+
+def test_new_claims_csv_round_trip(spark, small_dir, tmp_out):
+    from collectorlink.operators import curation
+    from collectorlink.plans import jobs
+
+    new = jobs.new_claims_for_trips(spark, small_dir)
+    curation.write_new_claims(new, tmp_out)
+    back = files.read_text_table(spark, tmp_out).select(F.col("gbifid").cast("bigint"), "predicate", "profile")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in new.collect())
