@@ -45,6 +45,10 @@ def test_full_build(spark, raw, tmp_out):
         "reconcile_rb_rn_yr": (6, "gbifid", 0),
         "dataset": (3, "datasetkey", 0),
     }
+    # key and reference audits are written beside the published tables
+    fk = {r.relation: r.orphan_rows for r in spark.read.parquet(f"{tmp_out}/audits/foreign_keys").collect()}
+    assert fk == {"occ_cluster": 0, "assignment_profile": 0, "occ_dataset": 1}
+    assert spark.read.parquet(f"{tmp_out}/audits/primary_keys").count() == 4
     # published tables are registered for SQL
     assert spark.sql("SELECT profile_Object FROM cluster WHERE cluster_stage1_id = 1").first()[0] == golden.ORCID
     occ = spark.read.parquet(f"{tmp_out}/published/occ")
