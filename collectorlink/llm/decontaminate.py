@@ -7,9 +7,9 @@ around it.  A posting, moved back by the word's offset in the window, is where
 the window would start; the other words must then stand at their own offsets.
 Windows with a word the corpus lacks are dropped before the index is built.
 
-The tables of windows and words grow with the benchmark only.  They are
-written first, so that Spark knows their size and broadcasts them when they
-are small; otherwise the join is shuffled.
+The tables of words grow with the benchmark only.  They are written and
+counted first, and sent to every executor if they have few enough rows, so that
+the words of the corpus aren't shuffled; otherwise the join is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from collectorlink.llm.common import ascii_lower, stored
+from collectorlink.llm.common import ascii_lower, broadcast_if_small, stored
 
 WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -38,7 +38,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
 def rarest_words(docs: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """``(phrase, word, offset)``: the word of each phrase that the corpus has least often."""
     spread = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
-    vocabulary = stored(spread.select("word").distinct(), "benchmark-words")
+    vocabulary = broadcast_if_small(stored(spread.select("word").distinct(), "benchmark-words"))
     found = docs.select(F.explode(words_of(F.col(text))).alias("word")).join(vocabulary, "word")
     frequency = stored(found.groupBy("word").count(), "benchmark-frequencies")
     counted = spread.join(frequency, "word", "left")
@@ -77,7 +77,8 @@ def benchmark_matches(
     """
     windows = stored(benchmark_windows(benchmark, item, "text", length), "benchmark-windows")
     rarest = stored(rarest_words(docs, windows.select("phrase").distinct(), text), "benchmark-anchors")
-    index = stored(postings(docs, rarest.select("word").distinct(), identity, text, length), "benchmark-postings")
+    anchors = broadcast_if_small(stored(rarest.select("word").distinct(), "benchmark-anchor-words"))
+    index = stored(postings(docs, anchors, identity, text, length), "benchmark-postings")
     start = F.col("position") - F.col("offset")
     placed = index.join(rarest, "word").withColumn("start", start)
     n_words = F.size("phrase")
