@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from collectorlink.llm.common import common_words, one_of
 
 CHAIN = 2  # content words in a signature
+PASSED = 8  # common words passed over before each; in a longer run only the last anchors have a chain
 LINE = "^"  # stands for the start of a line; texts lose their own
 _COMMON = one_of([LINE, *common_words()]) + " "
-SIGNATURE = rf"(?<= )(?=({_COMMON}(?:(?:{_COMMON}| )*+[^ ]++ ){{{CHAIN}}}))"
+SIGNATURE = rf"(?<= )(?=({_COMMON}(?:(?:{_COMMON}| ){{0,{PASSED}}}+[^ ]++ ){{{CHAIN}}}))"
 BETWEEN = rf"(?<= )(?:{_COMMON}| )+"
 
 
