@@ -34,6 +34,10 @@ def trim_ws(c: str | Column) -> Column:
 
 def repair_id(c: str | Column) -> Column:
     """Text reading as a whole number -> that ``bigint``; anything else -> null."""
-    dec = trim_ws(c).try_cast("decimal(38,18)")
-    whole = dec == F.floor(dec)
+    text = trim_ws(c)
+    dec = text.try_cast("decimal(38,18)")
+    # the cast rounds, so digits after the point and small exponents are judged on the text
+    plain = text.rlike(r"^[0-9+.eE-]+\z") & ~text.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\z")
+    shrunk = text.rlike("[eE]-") & (text.try_cast("double") != dec.cast("double"))
+    whole = plain & ~shrunk & (dec == F.floor(dec))
     return F.when(whole, F.floor(dec).try_cast("bigint"))

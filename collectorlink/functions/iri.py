@@ -16,7 +16,7 @@ PERSON_URL = "https://bionomia.net/"
 DOI_URL = "https://doi.org/"
 
 # A well-formed ORCID: four hyphen-separated groups of four of 0-9 or X.
-ORCID_PATTERN = r"^[0-9X]{4}-[0-9X]{4}-[0-9X]{4}-[0-9X]{4}$"
+ORCID_PATTERN = r"^[0-9X]{4}-[0-9X]{4}-[0-9X]{4}-[0-9X]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

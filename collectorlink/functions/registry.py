@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 
 def parse_payload(c: str | Column = "payload") -> Column:
-    """The payload as a variant; null when it is not JSON."""
+    """The payload as a variant; null when it is not JSON.
+
+    The parser stops after the first value, so the payload is read as the only
+    element of an array: text after the value makes that array malformed.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_parse_json(col)
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.when(alone, F.try_parse_json(col))
 
 
 def is_json_object(variant_col: str) -> Column:

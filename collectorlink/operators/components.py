@@ -13,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collectorlink.session import scratch_dir
-
-
-def _written(df: DataFrame) -> DataFrame:
-    """The table as files in the shared checkpoint folder, which cuts its lineage."""
-    path = scratch_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from collectorlink.session import stored
 
 
 def _digest(links: DataFrame) -> tuple:
@@ -36,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     given = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(a.isNotNull() & b.isNotNull())
-    given = _written(given.distinct())
+    given = stored(given.distinct(), "components")
     edges, before = given.filter("u != v"), None
     while (now := _digest(edges)) != before:
         before = now
@@ -45,6 +38,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = large.join(smallest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = _written(moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
+        edges = stored(moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct(), "components")
     nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return nodes.join(edges, nodes.node == edges.u, "left").select("node", F.coalesce("v", "node").alias("component"))

@@ -57,7 +57,9 @@ def specimen_trip_disagreements(attributed: DataFrame, consensus: DataFrame) ->
 
 def unclaimed_trip_specimens(occurrences: DataFrame, consensus: DataFrame, verified: DataFrame) -> DataFrame:
     """Specimens of consensus trips without any verified claim."""
-    occ = occurrences.select(repair_id(CID).alias(CID), "gbifid").filter(F.col("gbifid").isNotNull())
+    occ = occurrences.select(repair_id(CID).alias(CID), "gbifid").filter(
+        F.col("gbifid").isNotNull() & (F.col(CID) != -1)
+    )
     c = consensus.select(CID, F.col("Object").alias("profile"))
     in_trips = occ.join(c, CID, "inner")
     claimed = verified.select(F.col("Subject").alias("gbifid"))

@@ -1,14 +1,8 @@
 """Co-collector networks: people linked by sharing collecting trips.
 
-The graph is bipartite -- people and trips, one edge per (trip, person) in
-the claim evidence -- and its connected components are found by label
-propagation with DataFrames: every person starts with its own id as label, a
-trip takes the smallest label of its people, a person the smallest label of
-its trips, until no label changes.  Each round is two aggregations over the
-edge table (each combining map-side), and the lineage is cut after every
-round with a reliable checkpoint in the shared checkpoint folder, so a lost
-executor recomputes at most one round.  The number of rounds grows with the
-longest chain of shared trips, not with the data.
+The graph is bipartite: people and trips, one edge per trip and person in the
+claim evidence.  Its connected components are the networks; the rounds they
+take grow with the logarithm of the longest chain of shared trips.
 """
 
 from __future__ import annotations
@@ -16,36 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collectorlink.operators.components import connected_components
 
 CID = "cluster_stage1_id"
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(Object, component)`` for a bipartite ``(cluster_stage1_id, Object)`` edge table.
-
-    ``component`` is the smallest ``Object`` reachable through shared trips.
-    Each round carries every person's previous label next to the new one, so
-    the change test is a scan of the round's checkpoint.
-    """
-    e = edges.select(CID, "Object").distinct().checkpoint()
-    labels = e.select("Object").distinct().withColumn("label", F.col("Object"))
-    for _ in range(max_rounds):
-        el = e.join(labels, "Object")
-        trip_label = el.groupBy(CID).agg(F.min("label").alias("tlabel"))
-        new = el.join(trip_label, CID).groupBy("Object").agg(
-            F.min("tlabel").alias("label"), F.min("label").alias("_old")
-        )
-        new = new.checkpoint()
-        labels = new.drop("_old")
-        # a cheap scan of the written round
-        if new.filter(F.col("label") != F.col("_old")).isEmpty():
-            break
-    return labels.select("Object", F.col("label").alias("component"))
+def networks(edges: DataFrame) -> DataFrame:
+    """``(Object, component)`` for ``(cluster_stage1_id, Object)`` edges: the smallest id reachable over shared trips."""
+    # marked by a character that sorts after person ids, trips never name a network
+    trip = F.concat(F.lit("~"), F.col(CID).cast("string"))
+    found = connected_components(edges.select("Object", trip.alias("trip")))
+    return found.filter(~F.col("node").startswith("~")).select(F.col("node").alias("Object"), "component")
 
 
 def co_collector_components(evidence: DataFrame) -> DataFrame:
     """Each person in the evidence, its network (smallest id) and network size."""
-    comp = connected_components(evidence.select(CID, "Object"))
+    comp = networks(evidence)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("Object", "component", "size")
 

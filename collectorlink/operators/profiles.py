@@ -140,7 +140,7 @@ def published_names(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 
 def profile_table_from_names(names: DataFrame, verified: DataFrame) -> DataFrame:
     """The profile table: published names of the people holding a verified claim."""
-    return names.join(verified.select("Object"), "Object", "left_semi")
+    return names.join(verified.select("Object").distinct(), "Object", "left_semi")
 
 
 def top_families(named: DataFrame, registry: DataFrame, k: int = 20) -> DataFrame:
@@ -161,20 +161,25 @@ def top_families(named: DataFrame, registry: DataFrame, k: int = 20) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "Family", "claims")
 
 
+CLAIM_PARTS = 64
+
+
 def claims_of_profiles(named: DataFrame, registry: DataFrame, people: DataFrame, limit: int = 20) -> DataFrame:
     """Up to ``limit`` backfilled named claims per chosen person.
 
     ``people`` holds the chosen ids in column ``Object``.  Claims are reduced
     to the chosen people before the registry lookup, and the per-person limit
-    is applied as a window group limit, so each task keeps at most ``limit``
-    rows per person before the shuffle even for a person with very many
-    claims.
+    is applied to parts of each person's claims first, so that a person with
+    very many claims is spread over many tasks.
     """
     chosen = people.select("Object").filter(F.col("Object").isNotNull()).distinct()
     rows = backfill(named.join(chosen, "Object", "left_semi"), registry)
-    w = Window.partitionBy("Object").orderBy(
-        F.asc("Subject"), F.asc_nulls_first("Family"), F.asc_nulls_first("Given")
-    )
+    order = [F.asc("Subject"), F.asc_nulls_first("Family"), F.asc_nulls_first("Given")]
+    part = F.pmod(F.xxhash64("Subject"), F.lit(CLAIM_PARTS))
+    rows = rows.withColumn("_part", part)
+    in_part = Window.partitionBy("Object", "_part").orderBy(*order)
+    rows = rows.withColumn("_n", F.row_number().over(in_part)).filter(F.col("_n") <= limit)
+    w = Window.partitionBy("Object").orderBy(*order)
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= limit).select("Object", "rank", "Subject", "Family", "Given")
 

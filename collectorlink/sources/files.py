@@ -180,9 +180,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a finished folder into place (atomic on HDFS and local disk)."""
+    """Move a finished folder into place (atomic on HDFS and local disk).
+
+    An existing target is refused: moving onto it would put the folder inside.
+    """
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(f"{dst} exists")
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

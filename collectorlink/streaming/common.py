@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,18 +27,37 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise err
 
 
-def batch_folder(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch={batch_id:012d}"
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint; a new checkpoint has a new one.
+
+    Batch numbers restart with a new checkpoint, so outputs carry both.
+    """
+    found = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(found)["id"]
+
+
+def batch_folder(out_dir: str, stream: str, batch_id: int) -> str:
+    return f"{out_dir.rstrip('/')}/batch={stream}-{batch_id:012d}"
 
 
-def write_batch_once(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's output exactly once, keyed by its batch id.
+def next_version(spark: SparkSession, table_path: str, stream: str, batch_id: int) -> str | None:
+    """Folder for the table version a batch makes; ``None`` if it made one already."""
+    root, made_by = table_path.rstrip("/"), f"-{stream}-{batch_id:012d}"
+    done = [d for d in files.list_dirs(spark, root) if d.startswith("v=") and files.is_complete(spark, f"{root}/{d}")]
+    if any(d.endswith(made_by) for d in done):
+        return None
+    number = int(done[-1][2:14]) + 1 if done else 0
+    return f"{root}/v={number:012d}{made_by}"
+
+
+def write_batch_once(df: DataFrame, out_dir: str, stream: str, batch_id: int) -> None:
+    """Write one micro-batch's output exactly once, keyed by stream and batch id.
 
     A replayed batch (after a failure between writing and committing the
     stream's progress) finds its folder complete and writes nothing; a partly
     written folder is overwritten.
     """
-    path = batch_folder(out_dir, batch_id)
+    path = batch_folder(out_dir, stream, batch_id)
     if files.is_complete(df.sparkSession, path):
         return
     df.write.mode("overwrite").parquet(path)
@@ -54,12 +75,11 @@ def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*done)
 
 
-def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
+def write_version(df: DataFrame, table_path: str, stream: str, batch_id: int) -> None:
     """Replace a small result table by writing the version of this batch."""
-    path = f"{table_path.rstrip('/')}/v={batch_id:012d}"
-    if files.is_complete(df.sparkSession, path):
-        return
-    df.write.mode("overwrite").parquet(path)
+    path = next_version(df.sparkSession, table_path, stream, batch_id)
+    if path is not None:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_latest(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:

@@ -15,6 +15,8 @@ from collectorlink.streaming.common import (
     read_latest,
     read_stream,
     run_until_caught_up,
+    next_version,
+    stream_id,
     write_batch_once,
     write_version,
 )
@@ -47,8 +49,8 @@ def stream_occurrence_upsert(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_path.rstrip('/')}/v={batch_id:012d}"
-        if files.is_complete(spark, target):
+        target = next_version(spark, table_path, stream_id(spark, checkpoint), batch_id)
+        if target is None:
             return
         latest = files.latest_complete_version(spark, table_path)
         best = upsert.latest_versions(batch)
@@ -118,7 +120,7 @@ def stream_reconcile_requests(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(reconcile.reconcile(batch, key_table), out_dir, batch_id)
+        write_batch_once(reconcile.reconcile(batch, key_table), out_dir, stream_id(spark, checkpoint), batch_id)
 
     q = (
         read_stream(spark, source_dir, schema)
@@ -154,7 +156,7 @@ def stream_interpretation_volume(
     ).agg(F.count(F.lit(1)).alias("rows"))
     q = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: write_version(df, table_path, bid))
+        .foreachBatch(lambda df, bid: write_version(df, table_path, stream_id(spark, checkpoint), bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -219,7 +221,7 @@ def stream_trip_attribution(
             "Given",
             F.col("_smin").alias("recordedby_first_familyname"),
         )
-        write_version(cons, table_path, batch_id)
+        write_version(cons, table_path, stream_id(spark, checkpoint), batch_id)
 
     q = (
         agg.writeStream.outputMode("complete")

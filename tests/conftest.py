@@ -35,9 +35,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    from collectorlink.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
