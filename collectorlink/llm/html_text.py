@@ -140,8 +140,7 @@ def classify(found: list[tuple[str, int, bool, bool]], common: frozenset[str]) -
 def inherit(labels: list[int], inside: list[bool]) -> list[int]:
     """Second pass: undecided blocks take the label of the nearest decided block.
 
-    Of two equally near ones the following block counts, as a heading belongs
-    to the text below it.  Blocks of a marked article only look inside it; an
+    Main text wins between two equally near ones.  Blocks of a marked article only look inside it; an
     article without any decided block is main text as a whole.
     """
     before, after = [(BAD, 1 << 60)] * len(labels), [(BAD, 1 << 60)] * len(labels)
@@ -152,7 +151,7 @@ def inherit(labels: list[int], inside: list[bool]) -> list[int]:
             if labels[i]:
                 last[inside[i]], distance[inside[i]] = labels[i], 0
             out[i] = (last[inside[i]], distance[inside[i]])
-    return [own or (b[0] if b[1] < a[1] else a[0]) for own, b, a in zip(labels, before, after)]
+    return [own or (b[0] if b[1] < a[1] else a[0] if a[1] < b[1] else max(a[0], b[0])) for own, b, a in zip(labels, before, after)]
 
 
 def main_text(html: str | None, common: frozenset[str] = frozenset(common_words())) -> str:

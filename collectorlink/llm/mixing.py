@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 def plausibility(text: Column, size: Column) -> Column:
     """Quality weight from the mean word length: 1 for ordinary prose, else 0.5."""
-    return F.when((F.char_length(text) / size).between(3, 10), 1.0).otherwise(0.5)
+    return F.when((F.char_length(text) / F.nullif(size, F.lit(0))).between(3, 10), 1.0).otherwise(0.5)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
