@@ -119,7 +119,8 @@ def cmd_inspect_flags(spark, a) -> None:
 
 
 def cmd_build(spark, a) -> None:
-    raw = build.RawInputs(a.occurrences, a.trips, a.claims, a.profiles, a.person_registry, a.dataset_registry)
+    raw = build.RawInputs(a.occurrences, a.trips, a.claims, a.profiles, a.person_registry, a.dataset_registry,
+                          multi_line=not a.single_line)
     build.build_database(spark, raw, a.out).show(truncate=False)
 
 
@@ -180,6 +181,7 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("build", help="run the whole restartable build")
     for n in ("occurrences", "trips", "claims", "profiles", "person_registry", "dataset_registry", "out"):
         s.add_argument(n)
+    s.add_argument("--single-line", action="store_true", help="split large files; no quoted field may hold a line break")
     s.set_defaults(run=cmd_build)
     return p
 

@@ -3,9 +3,13 @@
 Readers bind columns by the header's names, never by position: the header
 is read first, every field is loaded as text, and typed columns are cast by
 name, so reordered or extended files load correctly and unknown columns pass
-through as text.  One extra overflow column catches lines with more fields
-than the header; the strict reader rejects them, the tolerant one skips and
-counts them.  Short lines are padded with nulls.
+through as text.  Lines with more fields than the header are found whatever
+the surplus fields hold; the strict reader rejects them, the tolerant one skips
+and counts them.  Short lines are padded with nulls.
+
+Quoted line breaks are part of the text.  A file with them can't be split, so
+each file is read in one task; ``multi_line=False`` splits large files and
+raises an error where a quoted field goes on in the next line.
 
 Folder helpers use the Hadoop file-system API of the session, so the same
 code works on local disk and on cluster storage.
@@ -13,12 +17,15 @@ code works on local disk and on cluster storage.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OVERFLOW = "_overflow"
+MALFORMED = "_malformed"
+# Written behind the last field of a malformed line to find where its fields end.
+END_MARK = "\u0002"
 # Read marker for a quoted empty field; an unquoted empty field reads as null.
 # The writer emits empty strings quoted and nulls as nothing, so text
 # survives a write and read unchanged.
@@ -34,7 +41,7 @@ TEXT_OPTIONS = {
 
 
 class MalformedFileError(ValueError):
-    """A strict read met lines with more fields than the header."""
+    """Lines with more fields than the header, or quoted fields cut by a line end."""
 
 
 @dataclass
@@ -58,24 +65,29 @@ def read_delimited(
     types: dict[str, str] | None = None,
     strict: bool = True,
     null_value: str = "",
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DelimitedRead:
     """Read a delimited file with header, binding by name.
 
     ``columns`` selects a subset; ``types`` casts columns by name (the rest
     stay text).  ``strict`` raises on over-long lines; otherwise they are
-    skipped and counted.  ``multi_line`` allows quoted line breaks, at the cost
-    of reading each file in one task.
+    skipped and counted.  ``multi_line=False`` reads large files in several
+    tasks, for files without quoted line breaks.
     """
-    opts = dict(TEXT_OPTIONS, nullValue=null_value, emptyValue=EMPTY_MARK, multiLine=str(multi_line).lower())
+    if not multi_line:
+        _refuse_open_quotes(spark, path, sep)
+    opts = dict(TEXT_OPTIONS, sep=sep, nullValue=null_value, emptyValue=EMPTY_MARK, multiLine=str(multi_line).lower())
     names = header_columns(spark, path, sep, nullValue=null_value)
-    schema = ", ".join(f"`{c}` string" for c in names + [OVERFLOW])
-    raw = spark.read.options(**opts).schema(schema).csv(path, sep=sep, header=True, mode="PERMISSIVE")
-    over = raw.filter(F.col(OVERFLOW).isNotNull())
-    skipped = over.count()
+    schema = ", ".join(f"`{c}` string" for c in names + [MALFORMED])
+    # fields can only be counted in a parser that reads them all
+    raw = spark.read.options(**opts, columnPruning="false").schema(schema).csv(
+        path, header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED
+    )
+    over_long = _over_long(names, opts)
+    skipped = raw.filter(over_long).count()
     if skipped and strict:
         raise MalformedFileError(f"{path}: {skipped} lines have more fields than the header")
-    rows = raw.filter(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
+    rows = raw.filter(~over_long).drop(MALFORMED) if skipped else raw.drop(MALFORMED)
     types = types or {}
     wanted = columns if columns is not None else names
     missing = [c for c in wanted if c not in names]
@@ -85,6 +97,29 @@ def read_delimited(
     return DelimitedRead(rows=rows, skipped_lines=skipped)
 
 
+def _over_long(names: list[str], opts: dict[str, str]) -> F.Column:
+    """True for a line with more fields than ``names``.
+
+    Spark keeps the text of lines with too few or too many fields.  In a short
+    line, a mark written behind the last field is still among the named ones.
+    """
+    line = F.col(MALFORMED)
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    fields = F.from_csv(F.concat(line, F.lit(opts["sep"] + END_MARK)), schema, opts)
+    is_short = F.col(f"`{names[-1]}`").isNull() & F.to_csv(fields, opts).contains(END_MARK)
+    return line.isNotNull() & ~is_short
+
+
+def _refuse_open_quotes(spark: SparkSession, path: str, sep: str) -> None:
+    """Raise if a quoted field is still open where its line ends."""
+    sep = re.escape(sep)
+    whole_fields = f'(?:(?:"(?:[^"]++|"")*+"|[^"{sep}][^{sep}]*+)?{sep})*+'
+    open_field = f'^{whole_fields}"(?:[^"]++|"")*+$'
+    cut = spark.read.text(path).filter(F.col("value").rlike(open_field)).limit(1).count()
+    if cut:
+        raise MalformedFileError(f"{path}: a quoted field holds a line break; read the file with multi_line=True")
+
+
 def _typed(name: str, type_name: str | None) -> F.Column:
     """A text column with empty-field markers restored, cast by name.
 
@@ -97,8 +132,8 @@ def _typed(name: str, type_name: str | None) -> F.Column:
 
 
 def read_text_table(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
-    """A delimited file with header as text columns, empty strings kept."""
-    raw = spark.read.options(**TEXT_OPTIONS, emptyValue=EMPTY_MARK, **options).csv(path, sep=sep, header=True)
+    """A delimited file with header as text columns; empty strings and line breaks are kept."""
+    raw = spark.read.options(**TEXT_OPTIONS, emptyValue=EMPTY_MARK, multiLine="true", **options).csv(path, sep=sep, header=True)
     return raw.select(*[_typed(c, None) for c in raw.columns])
 
 

@@ -54,6 +54,25 @@ def test_strict_read_rejects_long_lines(spark, local_dir):
         files.read_tsv(spark, path)
 
 
+def test_long_lines_are_counted_whatever_their_surplus_holds(spark, local_dir):
+    path = os.path.join(local_dir, "long.tsv")
+    _write(path, "a\tb\n1\t2\n3\t4\t\n5\t6\t\tX\n7\t\tY\n8\n9\t\"\"\n\"t\t\"\n")
+    for multi_line in (True, False):
+        read = files.read_tsv_tolerant(spark, path, multi_line=multi_line)
+        assert read.skipped_lines == 3
+        assert sorted((r.a, r.b) for r in read.rows.collect() if r.b) == [("1", "2")]
+        assert sorted(r.a for r in read.rows.collect()) == ["1", "8", "9", "t\t"]
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark, local_dir):
+    path = os.path.join(local_dir, "breaks.tsv")
+    _write(path, 'a\tb\n1\t"x\ny"\n2\t"p\r\n\nq"\n3\tz 5" tall\n')
+    rows = files.read_tsv(spark, path).collect()
+    assert [(r.a, r.b) for r in rows] == [("1", "x\ny"), ("2", "p\r\n\nq"), ("3", 'z 5" tall')]
+    with pytest.raises(files.MalformedFileError):
+        files.read_tsv(spark, path, multi_line=False)
+
+
 def test_header_only_file(spark, local_dir):
     path = os.path.join(local_dir, "empty.tsv")
     _write(path, "gbifid\tlocality\n")
@@ -63,7 +82,7 @@ def test_header_only_file(spark, local_dir):
 
 
 def test_tsv_round_trip_keeps_text_exactly(spark, tmp_out):
-    rows = [(1, "  padded  ", ""), (2, 'quote " and\ttab', None), (3, "comma, here", "x")]
+    rows = [(1, "  padded  ", ""), (2, 'quote " and\ttab', None), (3, "comma, here", "x"), (4, "two\nlines", "\r\n")]
     df = spark.createDataFrame(rows, "id bigint, a string, b string")
     files.write_tsv(df, tmp_out)
     back = files.read_tsv(spark, tmp_out, types={"id": "bigint"})
@@ -80,7 +99,7 @@ def test_claim_dump_round_trip(spark, tmp_out):
 
 
 def test_trip_exports_one_folder_per_trip(spark, tmp_out):
-    rows = [(1, 10, " a, b "), (1, 11, '"q"'), (2, 12, ""), (2, 13, None)]
+    rows = [(1, 10, " a, b "), (1, 11, '"q"'), (2, 12, ""), (2, 13, None), (2, 14, "two\nlines")]
     df = spark.createDataFrame(rows, "cluster_stage1_id bigint, gbifid bigint, locality string")
     exports.write_trip_exports(df, tmp_out)
     folders = sorted(d for d in os.listdir(tmp_out.replace("file:", "")) if d.startswith("cluster_stage1_id="))
