@@ -91,7 +91,7 @@ def _best_sql(cols: str) -> str:
   FROM occurrences WHERE gbifid IS NOT NULL) WHERE _rn = 1"""
 
 
-UPSERT_OCCURRENCES_SQL = _best_sql("* EXCLUDE (_rn)")
+UPSERT_OCCURRENCES_SQL = CURRENT_OCCURRENCES_SQL = _best_sql("* EXCLUDE (_rn)")
 STREAM_OCCURRENCE_UPSERT_SQL = _best_sql(
     "gbifid, cluster_stage1_id, recordedby_first_familyname, recordnumber_mainnumber, year, eventdate, datasetkey, lastinterpreted"
 )

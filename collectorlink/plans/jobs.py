@@ -24,6 +24,7 @@ from collectorlink.operators import (
     reconcile,
     reports,
     search,
+    trips,
     upsert,
 )
 from collectorlink.plans import linkage
@@ -422,3 +423,40 @@ def predict_trip_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).checkpoint()
     model = predict.train(predict.labelled(feats, t.trip_assignments))
     return predict.predict_trip_collector(feats, predict.target_trips(evidence, consensus, t.occurrences), model)
+
+
+# --- trips over time ---------------------------------------------------------
+
+
+def rebuild_trip_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebuilt summaries, written to a new folder and read back."""
+    out = scratch_dir(spark, "trip-summaries")
+    trips.rebuild_trip_summaries(Tables(spark, tables_dir).occurrences).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def trip_record_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return trips.trip_record_status(t.occurrences, t.claims)
+
+
+def trip_membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.trip_membership_history(Tables(spark, tables_dir).occurrences)
+
+
+def discover_collecting_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.discover_collecting_trips(Tables(spark, tables_dir).occurrences)
+
+
+def reconcile_collector_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reconcile.reconcile_collector_days(t.collector_day_requests, keys.build_collector_day_keys(t.occurrences))
+
+
+def filtered_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.filtered_facets(t.lookup_requests, t.occurrences)
+
+
+def dataset_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return datasets.dataset_duplicate_share(Tables(spark, tables_dir).occurrences)

@@ -19,6 +19,7 @@ TABLES = [
     "dataset_registry",
     "reconcile_requests",
     "lookup_requests",
+    "collector_day_requests",
     "search_requests",
     "trip_assignments",
 ]

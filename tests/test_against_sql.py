@@ -17,6 +17,7 @@ from collectorlink.operators import quality as Q
 from collectorlink.operators import reconcile as R
 from collectorlink.operators import reports as RP
 from collectorlink.operators import search as S
+from collectorlink.operators import trips as T
 from collectorlink.operators import upsert as U
 from collectorlink.plans import jobs
 from collectorlink.plans import linkage as L
@@ -87,6 +88,13 @@ CASES = {
     "assignment_check": CU.ASSIGNMENT_CHECK_SQL,
     "new_claims_for_trips": CU.NEW_CLAIMS_FOR_TRIPS_SQL,
     "upsert_occurrences": U.UPSERT_OCCURRENCES_SQL,
+    "rebuild_trip_summaries": T.REBUILD_TRIP_SUMMARIES_SQL,
+    "trip_record_status": T.TRIP_RECORD_STATUS_SQL,
+    "trip_membership_history": T.TRIP_MEMBERSHIP_HISTORY_SQL,
+    "discover_collecting_trips": T.DISCOVER_COLLECTING_TRIPS_SQL,
+    "reconcile_collector_days": R.RECONCILE_COLLECTOR_DAYS_SQL,
+    "filtered_facets": Q.FILTERED_FACETS_SQL,
+    "dataset_duplicate_share": D.DATASET_DUPLICATE_SHARE_SQL,
     "co_collector_components": N.CO_COLLECTOR_COMPONENTS_SQL,
 }
 
