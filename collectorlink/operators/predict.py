@@ -18,6 +18,11 @@ and with the supplied trip surname (raw spelling, and case- and space-folded
 spelling), and the candidate's consensus trips elsewhere.  A logistic
 regression (Spark ML) learns from curator trip assignments which candidate
 is the trip's collector; the best-scoring candidate per trip is predicted.
+
+A trip without any such candidate takes those people who bear its surname.  A
+second model weighs how many trips each of them is known for and how far those
+lie in time.  It learns from the trips whose collector the claims agree on, each
+judged as if its own claims were missing.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectorlink.functions import name_tokens, names_agree, repair_id, trim_ws
+from collectorlink.operators.claims import keyed_profiles
 from collectorlink.operators.keys import KEY
 
 CID = "cluster_stage1_id"
@@ -47,6 +53,7 @@ FEATURES = [
     "log_elsewhere",
     "has_direct",
 ]
+NAMESAKE_FEATURES = ["log_trips", "has_trips", "log_years_apart", "log_namesakes"]
 
 
 @dataclass
@@ -172,11 +179,51 @@ def labelled(features: DataFrame, assignments: DataFrame) -> DataFrame:
     return rows.join(has_pos.select(CID, "_assigned"), [CID, "_assigned"]).drop("_assigned")
 
 
-def train(training: DataFrame, reg: float = 0.01) -> TripCollectorModel:
+def namesake_features(occurrences: DataFrame, profiles: DataFrame, consensus: DataFrame) -> DataFrame:
+    """One row per trip and person bearing its most frequent surname.
+
+    ``label`` is 1 for the person the claims agree on, 0 for the others of such
+    a trip, and null where there is no agreement.  A trip never counts towards
+    the features of its own candidates.
+    """
+    surnames = (
+        occurrences.select(repair_id(CID).alias(CID), _folded("recordedby_first_familyname").alias("name"), "year")
+        .filter((F.col(CID) >= 0) & F.col("name").isNotNull())
+        .groupBy(CID, "name")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("year").alias("year"))
+    )
+    trips = surnames.groupBy(CID).agg(F.min(F.struct((-F.col("n")).alias("rank"), "name", "year")).alias("t")).select(
+        CID, "t.name", "t.year"
+    )
+    people = keyed_profiles(profiles).filter("profile_key IS NOT NULL AND Family IS NOT NULL").groupBy(
+        F.col("profile_key").alias("Object")
+    ).agg(F.min(_folded("Family")).alias("name"))
+    namesakes = people.groupBy("name").agg(F.count(F.lit(1)).alias("namesakes"))
+    known = consensus.select(CID, F.col("Object").alias("agreed"))
+    history = known.join(trips, CID).groupBy(F.col("agreed").alias("Object")).agg(
+        F.count("year").alias("trips"), F.sum("year").alias("years")
+    )
+    rows = trips.join(people.join(namesakes, "name"), "name").join(history, "Object", "left").join(known, CID, "left")
+    label = (F.col("Object") == F.col("agreed")).cast("double")
+    own = F.when((label == 1) & F.col("year").isNotNull(), 1).otherwise(0)
+    others = F.coalesce("trips", F.lit(0)) - own
+    mean_year = (F.col("years") - F.when(own == 1, F.col("year")).otherwise(0)) / F.nullif(others, F.lit(0))
+    return rows.select(
+        CID,
+        "Object",
+        label.alias("label"),
+        F.log1p(others).alias("log_trips"),
+        (others > 0).cast("double").alias("has_trips"),
+        F.coalesce(F.log1p(F.abs(F.col("year") - mean_year)), F.lit(0.0)).alias("log_years_apart"),
+        F.log("namesakes").alias("log_namesakes"),
+    )
+
+
+def train(training: DataFrame, reg: float = 0.01, inputs: list[str] = FEATURES) -> TripCollectorModel:
     """Fit the candidate scorer on labelled candidate rows."""
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            VectorAssembler(inputCols=inputs, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
         ]
     )

@@ -151,10 +151,10 @@ def discover_collecting_trips(occurrences: DataFrame, gap_days: int = TRIP_GAP_D
 
 # --- DuckDB statements of the results, over the input tables ---------------
 
-_DAY = r"(CASE WHEN regexp_full_match(eventdate, '\d{4}-\d\d-\d\d') THEN TRY_CAST(eventdate AS DATE) END)"
+DAY_SQL = r"(CASE WHEN regexp_full_match(eventdate, '\d{4}-\d\d-\d\d') THEN TRY_CAST(eventdate AS DATE) END)"
 
 REBUILD_TRIP_SUMMARIES_SQL = f"""WITH cur AS (
-  SELECT * REPLACE ({_q.repair_sql(CID)} AS {CID}), {_DAY} AS on_day FROM ({CURRENT_OCCURRENCES_SQL})),
+  SELECT * REPLACE ({_q.repair_sql(CID)} AS {CID}), {DAY_SQL} AS on_day FROM ({CURRENT_OCCURRENCES_SQL})),
 names AS (SELECT {CID} AS c, {SURNAME} AS s, count(*) AS n FROM cur WHERE {SURNAME} IS NOT NULL GROUP BY ALL),
 top AS (SELECT c, s FROM names QUALIFY row_number() OVER (PARTITION BY c ORDER BY n DESC, s) = 1)
 SELECT {CID}, any_value(s) AS {SURNAME}, count(*) AS num_records,
@@ -188,7 +188,7 @@ SELECT gbifid, t AS valid_from, lead(t) OVER (PARTITION BY gbifid ORDER BY t NUL
 DISCOVER_COLLECTING_TRIPS_SQL = f"""WITH s AS (
   SELECT gbifid, lower({_q.trim_sql(SURNAME)}) AS who,
          CASE WHEN eventdate_eligible AND recordnumber_eligible AND recordedby_eligible AND {SURNAME} IS NOT NULL
-              THEN {_DAY} END AS day
+              THEN {DAY_SQL} END AS day
   FROM ({CURRENT_OCCURRENCES_SQL})),
 g AS (
   SELECT *, day - lag(day) OVER (PARTITION BY who ORDER BY day, gbifid) > {TRIP_GAP_DAYS} AS gap FROM s WHERE day IS NOT NULL),

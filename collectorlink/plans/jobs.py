@@ -16,6 +16,7 @@ from collectorlink.operators import (
     claims,
     curation,
     datasets,
+    georeference,
     keys,
     network,
     predict,
@@ -422,7 +423,13 @@ def predict_trip_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
         evidence, consensus, t.occurrences, ev_keys, lk.verified, lk.profile_table, t.trip_summaries
     ).checkpoint()
     model = predict.train(predict.labelled(feats, t.trip_assignments))
-    return predict.predict_trip_collector(feats, predict.target_trips(evidence, consensus, t.occurrences), model)
+    targets = predict.target_trips(evidence, consensus, t.occurrences).checkpoint()
+    from_claims = predict.predict_trip_collector(feats, targets, model)
+
+    namesakes = predict.namesake_features(t.occurrences, t.profiles, consensus).checkpoint()
+    by_name = predict.train(namesakes.filter("label IS NOT NULL"), inputs=predict.NAMESAKE_FEATURES)
+    unsupported = targets.join(feats.select(predict.CID).distinct(), predict.CID, "left_anti")
+    return from_claims.unionByName(predict.predict_trip_collector(namesakes.drop("label"), unsupported, by_name))
 
 
 # --- trips over time ---------------------------------------------------------
@@ -460,3 +467,10 @@ def filtered_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.dataset_duplicate_share(Tables(spark, tables_dir).occurrences)
+
+
+def georeference_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The georeferenced specimens, written to a new folder and read back."""
+    out = scratch_dir(spark, "georeferenced")
+    georeference.georeference_specimens(Tables(spark, tables_dir).occurrences).write.parquet(out)
+    return spark.read.parquet(out)
