@@ -16,6 +16,7 @@ from collectorlink.operators import (
     claims,
     curation,
     datasets,
+    distances,
     georeference,
     keys,
     network,
@@ -474,3 +475,7 @@ def georeference_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "georeferenced")
     georeference.georeference_specimens(Tables(spark, tables_dir).occurrences).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def collector_day_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distances.collector_day_distances(_linkage(spark, tables_dir).attributed_occurrences)

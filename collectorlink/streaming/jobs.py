@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from collectorlink.functions import names_agree
 from collectorlink.operators import attribution, claims, keys, profiles, reconcile, upsert
-from collectorlink.sources import files
+from collectorlink.sources.buckets import read_buckets, update_buckets
 from collectorlink.streaming.common import (
     read_batches,
     read_latest,
@@ -38,24 +38,21 @@ UPSERT_COLUMNS = [
 
 
 def stream_occurrence_upsert(
-    spark: SparkSession, source_dir: str, schema: StructType, table_path: str, checkpoint: str
+    spark: SparkSession, source_dir: str, schema: StructType, table_path: str, checkpoint: str, buckets: int = 32
 ) -> None:
     """Merge each micro-batch of arriving versions into the current table.
 
-    Each batch is first reduced to its best version per ``gbifid`` and then
-    merged with the newest complete table version into the next version (see
-    ``operators.upsert``).  The merge is idempotent, so a batch replayed
-    after a failure leaves the table as it was.
+    The table is kept in ``buckets`` by specimen id, and a batch rewrites only
+    those it has specimens of; choose so many that one bucket suits one task.
+    The best version per specimen wins (see ``operators.upsert``), so a batch
+    replayed after a failure leaves the table as it was.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = next_version(spark, table_path, stream_id(spark, checkpoint), batch_id)
         if target is None:
             return
-        latest = files.latest_complete_version(spark, table_path)
-        best = upsert.latest_versions(batch)
-        merged = best if latest is None else upsert.merge_versions(spark.read.parquet(latest), best)
-        merged.write.mode("overwrite").parquet(target)
+        update_buckets(batch, table_path, target, "gbifid", upsert.merge_versions, buckets)
 
     q = (
         read_stream(spark, source_dir, schema)
@@ -68,7 +65,7 @@ def stream_occurrence_upsert(
 
 
 def current_occurrences(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    return read_latest(spark, table_path, schema).select(*UPSERT_COLUMNS)
+    return read_buckets(spark, table_path, schema).select(*UPSERT_COLUMNS)
 
 
 # --- claim verification -------------------------------------------------------

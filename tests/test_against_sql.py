@@ -10,6 +10,7 @@ from collectorlink.operators import attribution as A
 from collectorlink.operators import claims as C
 from collectorlink.operators import curation as CU
 from collectorlink.operators import datasets as D
+from collectorlink.operators import distances as DI
 from collectorlink.operators import georeference as G
 from collectorlink.operators import keys as K
 from collectorlink.operators import network as N
@@ -97,6 +98,7 @@ CASES = {
     "filtered_facets": Q.FILTERED_FACETS_SQL,
     "dataset_duplicate_share": D.DATASET_DUPLICATE_SHARE_SQL,
     "georeference_specimens": G.GEOREFERENCE_SPECIMENS_SQL,
+    "collector_day_distances": DI.COLLECTOR_DAY_DISTANCES_SQL,
     "co_collector_components": N.CO_COLLECTOR_COMPONENTS_SQL,
 }
 

@@ -8,8 +8,7 @@ from collectorlink.functions.registry import parse_payload
 from collectorlink.operators.network import networks
 from collectorlink.operators.ranking import number_rows
 from collectorlink.operators.reconcile import reconcile
-from collectorlink.sources import files
-from collectorlink.streaming.jobs import stream_occurrence_upsert
+from collectorlink.streaming.jobs import current_occurrences, stream_occurrence_upsert
 
 
 def test_long_chain_is_one_network(spark):
@@ -52,5 +51,5 @@ def test_new_checkpoint_keeps_updating_the_table(spark, small_dir, tmp_out):
     for name, part in (("a", first), ("b", second)):
         part.write.parquet(f"{tmp_out}/{name}")
         stream_occurrence_upsert(spark, f"{tmp_out}/{name}", part.schema, f"{tmp_out}/table", f"{tmp_out}/checkpoint-{name}")
-    table = spark.read.parquet(files.latest_complete_version(spark, f"{tmp_out}/table"))
+    table = current_occurrences(spark, f"{tmp_out}/table", rows.schema)
     assert table.count() == rows.select("gbifid").distinct().count()
