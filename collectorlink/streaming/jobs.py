@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from collectorlink.functions import names_agree
-from collectorlink.operators import attribution, claims, keys, profiles, reconcile, upsert
+from collectorlink.operators import attribution, claims, profiles, reconcile, upsert
 from collectorlink.sources.buckets import read_buckets, update_buckets
 from collectorlink.streaming.common import (
     read_batches,
@@ -107,17 +107,17 @@ RECONCILE_SCHEMA = (
 
 
 def stream_reconcile_requests(
-    spark: SparkSession, source_dir: str, schema: StructType, key_table: DataFrame, out_dir: str, checkpoint: str
+    spark: SparkSession, source_dir: str, schema: StructType, key_index: str, out_dir: str, checkpoint: str
 ) -> None:
-    """Answer each micro-batch of requests against the static key table.
+    """Answer each micro-batch of requests from the stored index of the key table.
 
-    ``key_table`` should be materialised (the published key table); each
-    batch runs the batch reconciliation over it and writes its answers to a
-    folder named by the batch id, exactly once.
+    ``key_index`` is a folder that ``operators.reconcile.write_key_index``
+    wrote.  Each batch writes its answers to a folder of its own, exactly once.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(reconcile.reconcile(batch, key_table), out_dir, stream_id(spark, checkpoint), batch_id)
+        found = reconcile.best_candidates(reconcile.indexed_hits(batch, key_index))
+        write_batch_once(found, out_dir, stream_id(spark, checkpoint), batch_id)
 
     q = (
         read_stream(spark, source_dir, schema)
@@ -232,9 +232,3 @@ def stream_trip_attribution(
 
 def trip_consensus_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, CONSENSUS_SCHEMA)
-
-
-def key_table(occurrences: DataFrame) -> DataFrame:
-    """The event-key table that reconciliation streams are answered against."""
-    return keys.build_event_keys(occurrences)
-
