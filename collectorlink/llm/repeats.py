@@ -17,12 +17,15 @@ decide on the bytes themselves.
 * A key with very many different segments (the text around a passage that
   thousands of documents quote) is cut into shorter segments with keys of their
   own until few are left under each key, so no group grows with the corpus.
+  The cuts are counted from the gram that gave the key, which stands at the same
+  place in equal strings, so these get equal keys whatever text is around them.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,20 +39,24 @@ LEAST = 400  # bytes of a repeated string
 GRAM = 200  # bytes of the grams that key it
 PIECE = 1 << 20  # starts hashed at once
 TOGETHER = 1000  # segments of one key that are compared in one group
-PARTS = 8  # segments made of one that is cut
+CELLS = (32, 4, 1)  # most starts in a segment after each cut
 
 _DIVERSE = -1
 
 
+def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all grams, the running sums they come from, and the factors that free these of their place."""
+    back = powers(len(data) + 1, inverse=True)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * powers(len(data)))])
+    return mixed((sums[GRAM:] - sums[:-GRAM]) * back[: len(data) - GRAM + 1]), sums, back
+
+
 def segments(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(first start, starts, key, hash of its bytes)`` of each segment of a whole text."""
     whole = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
     found = []
     for at in range(0, len(whole) - LEAST + 1, PIECE):
-        data = whole[at : at + PIECE + LEAST - 1]
-        back = powers(len(data) + 1, inverse=True)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * powers(len(data)))])
-        grams = mixed((sums[GRAM:] - sums[:-GRAM]) * back[: len(data) - GRAM + 1])
+        grams, sums, back = _grams(whole[at : at + PIECE + LEAST - 1])
         low, span = grams, 1
         while span < LEAST - GRAM + 1:
             step = min(span, LEAST - GRAM + 1 - span)
@@ -118,18 +125,23 @@ def maximal_repeats(texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
                 open_[-1][2].extend(members)
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Segments cut into ``PARTS``, each keyed by the bytes that all its strings share."""
+def _cut(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Segments cut into cells of ``size`` starts, each keyed by the bytes that all strings of the full cell share.
+
+    Cells are counted by the distance from a start to the smallest gram.  A
+    segment that has only some starts of a cell still holds all its shared bytes.
+    """
     for rows in batches:
         out = []
         for r in rows.itertuples(index=False):
-            n = len(r.piece) - LEAST + 1
-            size = -(-n // PARTS)
-            for start in range(0, n, size):
-                last = min(start + size, n) - 1
-                shared = r.piece[last : start + LEAST]
+            last = len(r.piece) - LEAST
+            gram = int(_grams(np.frombuffer(r.piece, np.uint8, LEAST))[0].argmin())
+            for near in range((gram - last) // size * size, gram + 1, size):
+                far = near + size - 1
+                start, end = max(gram - far, 0), min(gram - near, last)
+                shared = r.piece[gram - near : gram - far + LEAST]
                 key = int.from_bytes(hashlib.blake2b(shared, digest_size=8, salt=size.to_bytes(2, "big")).digest(), "big", signed=True)
-                out.append((r.origin, r.variant, r.offset + start, key, r.copies, r.piece[start : last + LEAST]))
+                out.append((r.origin, r.variant, r.offset + start, key, r.copies, r.piece[start : end + LEAST]))
         yield pd.DataFrame(out, columns=["origin", "variant", "offset", "key", "copies", "piece"])
 
 
@@ -195,7 +207,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pd.DataFrame(out, columns=["origin", "variant", "offset", "key", "copies", "piece"])
 
     pieces = stored(rows.join(wanted, "doc_key").select("text", "wanted").mapInPandas(sliced, _PIECES), "repeats-pieces")
-    covered = [whole]
+    covered, cells = [whole], iter(CELLS)
     while not pieces.isEmpty():
         content = F.xxhash64("piece")
         groups = pieces.groupBy("key").agg(
@@ -208,7 +220,8 @@ def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
         few = placed.filter(~F.col("equal") & (F.col("rows") <= TOGETHER)).select(*columns)
         covered.append(stored(_compared(few), "repeats-compared"))
         many = placed.filter(~F.col("equal") & (F.col("rows") > TOGETHER)).select(*columns)
-        pieces = stored(many.mapInPandas(_cut, _PIECES), "repeats-pieces")
+        size = next(cells, 1)
+        pieces = stored(many.mapInPandas(partial(_cut, size=size), _PIECES), "repeats-pieces")
 
     ranges = covered[0]
     for more in covered[1:]:
