@@ -30,7 +30,8 @@ CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}(?=[ .(-])(?=(?:[ .()-]{0,3}\d){7})(?:[ .-]?\(?\d{1,4}\)?){1,5}[ .-]?\d{2,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?)(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[-. ]\d{4}(?!\d)|(?<![\d-])\d{3}[-. ]\d{3}[-. ]\d{4}(?![\d-])"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ANY = "|".join([EMAIL, SECRET, ACCOUNT, ADDRESS, DATE.replace(r"\1", "[./]"), CARD, PHONE, IDENTITY])
-HINT = r"@|\d\D{0,4}\d\D{0,4}\d"  # every value has an @ or three digits close together
+# every value has an @, three digits close together, the start of a token or account, or a long hexadecimal run
+HINT = r"@|\d\D{0,4}\d\D{0,4}\d|A[KS]IA[0-9A-Z]{16}|gh[pousr]_|sk-[A-Za-z0-9]{20}|[A-Z]{2}\d{2}|[A-Fa-f0-9]{32}"
 
 ROUNDS = 4
 FIRST_DAY, DAYS = "1900-01-01", (292, 250)  # 73,000 days, to November 2099
