@@ -15,9 +15,15 @@ from collectorlink.llm.common import broadcast_if_small, stored
 from collectorlink.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows without an id stay."""
-    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), purpose)), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame, purpose: str) -> DataFrame:
+    """``docs`` with a ``row_key`` of their own for all rows, also those that share a ``doc_id`` or have none."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), purpose)
+
+
+def _without(docs: DataFrame, keys: DataFrame, purpose: str) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in ``keys``, and without that column."""
+    gone = broadcast_if_small(stored(keys.select("row_key").distinct(), purpose))
+    return docs.join(gone, "row_key", "left_anti").drop("row_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,15 +33,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    return _without(docs, found.filter("doc_id != component_id"), "pipeline-copies")
+    """Of each group of near-duplicates, one row with the smallest id; rows without an id come last."""
+    docs = _keyed(docs, "pipeline-rows")
+    found = near_duplicates.near_duplicates(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    groups = stored(found.join(docs.select("row_key", "doc_id"), "row_key"), "pipeline-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return _without(docs, groups.join(kept, "row_key", "left_anti"), "pipeline-copies")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = decontaminate.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found, "pipeline-contaminated")
+    docs = _keyed(docs, "pipeline-rows")
+    found = decontaminate.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), "row_key")
+    return _without(docs, found.select(F.col("doc_id").alias("row_key")), "pipeline-contaminated")
 
 
 def pseudonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
