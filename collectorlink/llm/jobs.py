@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collectorlink.llm import decontaminate, html_text, language, mixing, near_duplicates, pseudonyms, quality, repeats
+from collectorlink.llm import (
+    decontaminate,
+    html_text,
+    infill,
+    language,
+    mixing,
+    near_duplicates,
+    phrases,
+    pseudonyms,
+    quality,
+    repeats,
+    sharding,
+)
 from collectorlink.sources.tables import read_table
 
 #: Session setting that holds the secret key of the pseudonyms.
@@ -91,3 +103,37 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document, with row counts at most one apart; equal texts stay together where that allows it."""
+    text = F.col("text")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    placed = sharding.assign_shards(docs, "text_hash", "doc_id", shards=16)
+    no_growth = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", no_growth)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in a middle, with digests of the result and of the text read back from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = infill.fill_in_middle(docs)
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
