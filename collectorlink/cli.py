@@ -84,9 +84,7 @@ def cmd_attribute_trips(spark, a) -> None:
     trips = ingest.load_trip_summaries(spark, a.clusters).table
     files.write_tsv(attribution.attribute_trips(trips, consensus), a.output)
     if a.conflicts:
-        conf = attribution.conflicts_from_pairs(pairs, names)
-        flat = conf.select(CID, *[F.array_join(c, "|").alias(c) for c in ["objects", "families", "givens", "surnames"]])
-        files.write_tsv(flat, a.conflicts)
+        files.write_tsv(attribution.flat_conflicts(attribution.conflicts_from_pairs(pairs, names)), a.conflicts)
 
 
 def cmd_event_keys(spark, a) -> None:
@@ -119,8 +117,7 @@ def cmd_inspect_flags(spark, a) -> None:
 
 
 def cmd_build(spark, a) -> None:
-    raw = build.RawInputs(a.occurrences, a.trips, a.claims, a.profiles, a.person_registry, a.dataset_registry,
-                          multi_line=not a.single_line)
+    raw = build.RawInputs(a.occurrences, a.trips, a.claims, a.profiles, a.person_registry, a.dataset_registry)
     build.build_database(spark, raw, a.out).show(truncate=False)
 
 
@@ -181,7 +178,6 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("build", help="run the whole restartable build")
     for n in ("occurrences", "trips", "claims", "profiles", "person_registry", "dataset_registry", "out"):
         s.add_argument(n)
-    s.add_argument("--single-line", action="store_true", help="split large files; no quoted field may hold a line break")
     s.set_defaults(run=cmd_build)
     return p
 

@@ -37,7 +37,9 @@ def repair_id(c: str | Column) -> Column:
     text = trim_ws(c)
     dec = text.try_cast("decimal(38,18)")
     # the cast rounds, so digits after the point and small exponents are judged on the text
-    plain = text.rlike(r"^[0-9+.eE-]+\z") & ~text.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\z")
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]\+?([0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    plain = text.rlike(r"^[0-9+.eE-]+\z") & ((decimals <= exponent) | text.rlike("[eE]-"))
     shrunk = text.rlike("[eE]-") & (text.try_cast("double") != dec.cast("double"))
     whole = plain & ~shrunk & (dec == F.floor(dec))
     return F.when(whole, F.floor(dec).try_cast("bigint"))

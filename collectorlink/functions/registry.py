@@ -7,7 +7,7 @@ null, and a payload that is not JSON gives null everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,21 @@ def parse_payload(c: str | Column = "payload") -> Column:
     return F.when(alone, F.try_parse_json(col))
 
 
+def with_payloads(registry: DataFrame, name: str = "_v") -> DataFrame:
+    """``(id, name)``: saved responses with their payloads parsed.
+
+    Keys may repeat in a JSON object; the last one counts.  That is a setting of
+    the session, which Spark reads when the expression is resolved.
+    """
+    conf, option = registry.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(option)
+    conf.set(option, "true")
+    try:
+        return registry.select("id", parse_payload("payload").alias(name))
+    finally:
+        conf.set(option, before)
+
+
 def is_json_object(variant_col: str) -> Column:
     """True when the parsed payload is a JSON object."""
     return F.coalesce(F.schema_of_variant(F.col(variant_col)).startswith("OBJECT"), F.lit(False))

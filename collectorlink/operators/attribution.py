@@ -66,6 +66,11 @@ def left_join_keeping_nulls(left: DataFrame, right: DataFrame, left_key: str, ri
     return matched.unionByName(missing)
 
 
+def flat_conflicts(conflicts: DataFrame) -> DataFrame:
+    """The conflict report with its lists as text, for delimited files."""
+    return conflicts.select(CID, *[F.array_join(c, "|").alias(c) for c in ["objects", "families", "givens", "surnames"]])
+
+
 def attribute_specimens(typed_occurrences: DataFrame, verified: DataFrame) -> DataFrame:
     """Every occurrence row plus the person of its only verified claim, else null."""
     sole = sole_claims(verified)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collectorlink import sqlparts as _q
+from collectorlink.operators.attribution import left_join_keeping_nulls
 from collectorlink.operators.keys import DAY_FIELDS, EVENT_FIELDS, row_key
 from collectorlink.operators.trips import DAY_SQL, single_day
 
@@ -33,7 +34,9 @@ def georeference_specimens(occurrences: DataFrame) -> DataFrame:
         return positions.groupBy(key).agg(F.avg(LAT).alias(f"{key}_lat"), F.avg(LON).alias(f"{key}_lon"))
 
     own = rows.filter("located").select("gbifid", LAT, LON, F.lit("specimen_metadata").alias("coordinate_source"))
-    placed = rows.filter("NOT located").join(means("event"), "event", "left").join(means("day"), "day", "left")
+    by_event, by_day = means("event").withColumnRenamed("event", "_event"), means("day").withColumnRenamed("day", "_day")
+    placed = left_join_keeping_nulls(rows.filter("NOT located"), by_event, "event", "_event")
+    placed = left_join_keeping_nulls(placed, by_day, "day", "_day")
     inferred = placed.select(
         "gbifid",
         F.coalesce("event_lat", "day_lat").alias(LAT),

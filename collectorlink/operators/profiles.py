@@ -15,7 +15,7 @@ from collectorlink import sqlparts as _q
 
 from collectorlink.functions import is_well_formed_orcid
 from collectorlink.functions.iri import is_wikidata_id
-from collectorlink.functions.registry import is_json_object, parse_payload, string_at
+from collectorlink.functions.registry import is_json_object, string_at, with_payloads
 from collectorlink.operators.claims import profile_id_index
 
 FAMILY_PATH = "$.name.family-name.value"
@@ -54,7 +54,7 @@ def incomplete_orcids(named: DataFrame) -> DataFrame:
 
 def parse_person_registry(registry: DataFrame) -> DataFrame:
     """Family and given names from saved person-registry responses."""
-    parsed = registry.select("id", parse_payload("payload").alias("_v"))
+    parsed = with_payloads(registry)
     return parsed.select(
         "id",
         string_at("_v", FAMILY_PATH).alias("family"),

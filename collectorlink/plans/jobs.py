@@ -40,6 +40,14 @@ def _linkage(spark: SparkSession, tables_dir: str) -> Linkage:
     return Linkage.from_tables(Tables(spark, tables_dir))
 
 
+def _as_text(df: DataFrame, purpose: str, sep: str = "\t") -> DataFrame:
+    """``df`` written as delimited text with header to a new shared folder, and read back from there."""
+    out = scratch_dir(df.sparkSession, purpose)
+    files.write_delimited(df, out, sep)
+    types = {f.name: f.dataType.simpleString() for f in df.schema if f.dataType.simpleString() != "string"}
+    return files.read_delimited(df.sparkSession, out, sep, types=types).rows
+
+
 # --- claims -----------------------------------------------------------------
 
 
@@ -97,7 +105,8 @@ def backfill_profile_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _linkage(spark, tables_dir).profile_table
+    """The published profile table, from its tab-separated file."""
+    return _as_text(_linkage(spark, tables_dir).profile_table, "profile")
 
 
 def top_families(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +129,8 @@ def claim_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _linkage(spark, tables_dir).attributed_occurrences
+    """The published occurrence table, from its tab-separated file."""
+    return _as_text(_linkage(spark, tables_dir).attributed_occurrences, "occ")
 
 
 def trip_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +146,10 @@ def trip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _linkage(spark, tables_dir).attributed_trips
+    """The published trip table, from its tab-separated file; the conflict report is written beside it."""
+    lk = _linkage(spark, tables_dir)
+    files.write_tsv(attribution.flat_conflicts(lk.conflicts), scratch_dir(spark, "conflicts"))
+    return _as_text(lk.attributed_trips, "cluster")
 
 
 def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +160,8 @@ def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keys.build_event_keys(Tables(spark, tables_dir).occurrences)
+    """The collecting-event keys, from their tab-separated file."""
+    return _as_text(keys.build_event_keys(Tables(spark, tables_dir).occurrences), "event-keys")
 
 
 def build_collector_day_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +195,7 @@ def parse_dataset_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return datasets.describe_datasets(t.occurrences, t.dataset_registry)
+    return _as_text(datasets.describe_datasets(t.occurrences, t.dataset_registry), "dataset")
 
 
 def contributing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +299,10 @@ def repair_cluster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_malformed_occurrences(Tables(spark, tables_dir).occurrences)
+    """The quarantined rows, written apart from the clean table."""
+    out = scratch_dir(spark, "occurrences")
+    quality.write_quarantine(Tables(spark, tables_dir).occurrences, f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("gbifid", quality.CID, "reasons")
 
 
 def flag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,7 +388,7 @@ def assignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_claims_for_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     trip_claims = reports.export_trip_claims(t.occurrences, t.trip_assignments)
-    return curation.new_claims_for_trips(trip_claims, t.claims)
+    return _as_text(curation.new_claims_for_trips(trip_claims, t.claims), "new-claims", ",")
 
 
 # --- exports ---------------------------------------------------------------

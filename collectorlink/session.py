@@ -17,6 +17,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(_configured_root(spark))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
@@ -24,9 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory).  It must be set: on a cluster a machine-local
     folder would be lost with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -7,9 +7,9 @@ through as text.  Lines with more fields than the header are found whatever
 the surplus fields hold; the strict reader rejects them, the tolerant one skips
 and counts them.  Short lines are padded with nulls.
 
-Quoted line breaks are part of the text.  A file with them can't be split, so
-each file is read in one task; ``multi_line=False`` splits large files and
-raises an error where a quoted field goes on in the next line.
+Quoted line breaks are part of the text, and large files are read in many tasks
+nonetheless (see ``records``).  Files are parsed once, into the shared checkpoint
+folder; sessions without one parse them for the count and again for the rows.
 
 Folder helpers use the Hadoop file-system API of the session, so the same
 code works on local disk and on cluster storage.
@@ -17,12 +17,14 @@ code works on local disk and on cluster storage.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collectorlink.session import has_checkpoint_root, stored
+from collectorlink.sources.records import read_records
+
 MALFORMED = "_malformed"
 # Written behind the last field of a malformed line to find where its fields end.
 END_MARK = "\u0002"
@@ -41,7 +43,7 @@ TEXT_OPTIONS = {
 
 
 class MalformedFileError(ValueError):
-    """Lines with more fields than the header, or quoted fields cut by a line end."""
+    """Lines with more fields than the header."""
 
 
 @dataclass
@@ -65,36 +67,29 @@ def read_delimited(
     types: dict[str, str] | None = None,
     strict: bool = True,
     null_value: str = "",
-    multi_line: bool = True,
 ) -> DelimitedRead:
     """Read a delimited file with header, binding by name.
 
     ``columns`` selects a subset; ``types`` casts columns by name (the rest
     stay text).  ``strict`` raises on over-long lines; otherwise they are
-    skipped and counted.  ``multi_line=False`` reads large files in several
-    tasks, for files without quoted line breaks.
+    skipped and counted.
     """
-    if not multi_line:
-        _refuse_open_quotes(spark, path, sep)
-    opts = dict(TEXT_OPTIONS, sep=sep, nullValue=null_value, emptyValue=EMPTY_MARK, multiLine=str(multi_line).lower())
     names = header_columns(spark, path, sep, nullValue=null_value)
-    schema = ", ".join(f"`{c}` string" for c in names + [MALFORMED])
-    # fields can only be counted in a parser that reads them all
-    raw = spark.read.options(**opts, columnPruning="false").schema(schema).csv(
-        path, header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED
-    )
-    over_long = _over_long(names, opts)
-    skipped = raw.filter(over_long).count()
-    if skipped and strict:
-        raise MalformedFileError(f"{path}: {skipped} lines have more fields than the header")
-    rows = raw.filter(~over_long).drop(MALFORMED) if skipped else raw.drop(MALFORMED)
-    types = types or {}
-    wanted = columns if columns is not None else names
+    wanted, types = columns if columns is not None else names, types or {}
     missing = [c for c in wanted if c not in names]
     if missing:
         raise ValueError(f"{path}: columns not in header: {missing}")
-    rows = rows.select(*[_typed(c, types.get(c)) for c in wanted])
-    return DelimitedRead(rows=rows, skipped_lines=skipped)
+    opts = dict(TEXT_OPTIONS, sep=sep, nullValue=null_value, emptyValue=EMPTY_MARK)
+    schema = ", ".join(f"`{c}` string" for c in names + [MALFORMED])
+    parsed = F.from_csv("value", schema, dict(opts, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED))
+    raw = read_records(spark, path, sep).select(parsed.alias("fields")).select("fields.*")
+    typed = raw.select(*[_typed(c, types.get(c)) for c in wanted], F.coalesce(_over_long(names, opts), F.lit(False)).alias(MALFORMED))
+    if has_checkpoint_root(spark):
+        typed = stored(typed, "delimited")
+    skipped = typed.filter(MALFORMED).count()
+    if skipped and strict:
+        raise MalformedFileError(f"{path}: {skipped} lines have more fields than the header")
+    return DelimitedRead(rows=typed.filter(~F.col(MALFORMED)).drop(MALFORMED), skipped_lines=skipped)
 
 
 def _over_long(names: list[str], opts: dict[str, str]) -> F.Column:
@@ -110,16 +105,6 @@ def _over_long(names: list[str], opts: dict[str, str]) -> F.Column:
     return line.isNotNull() & ~is_short
 
 
-def _refuse_open_quotes(spark: SparkSession, path: str, sep: str) -> None:
-    """Raise if a quoted field is still open where its line ends."""
-    sep = re.escape(sep)
-    whole_fields = f'(?:(?:"(?:[^"]++|"")*+"|[^"{sep}][^{sep}]*+)?{sep})*+'
-    open_field = f'^{whole_fields}"(?:[^"]++|"")*+$'
-    cut = spark.read.text(path).filter(F.col("value").rlike(open_field)).limit(1).count()
-    if cut:
-        raise MalformedFileError(f"{path}: a quoted field holds a line break; read the file with multi_line=True")
-
-
 def _typed(name: str, type_name: str | None) -> F.Column:
     """A text column with empty-field markers restored, cast by name.
 

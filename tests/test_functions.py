@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from collectorlink.functions import names_agree, repair_id, search_tokens, strip_object, strip_subject
+from collectorlink.operators.datasets import parse_dataset_registry
 from collectorlink.functions.iri import is_well_formed_orcid
 
 # (a, b, agree): trimming, case, shared tokens, particles, accents, empty tokens
@@ -42,6 +43,11 @@ REPAIR_CASES = [
     ("191.0", 191),
     ("-1.0", -1),
     ("1e3", 1000),
+    ("1.5e1", 15),
+    ("1.50e1", 15),
+    ("1.25e1", None),
+    ("1.0000000000000000001e0", None),
+    ("10e-1", 1),
     (" 7 ", 7),
     ("\t12\n", 12),
     ("x", None),
@@ -124,3 +130,10 @@ def test_repair_is_idempotent_on_repaired_values(spark):
 def test_search_token_edges(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert sorted(df.select(search_tokens("t")).first()[0]) == expected
+
+
+def test_registry_payloads_with_repeated_keys(spark):
+    # made-up responses
+    rows = [("d", '{"title": "old", "title": "new", "doi": "10.1/x"}'), ("e", '{"title": "t"} x')]
+    parsed = parse_dataset_registry(spark.createDataFrame(rows, "id string, payload string")).collect()
+    assert [(r.title, r.doi, r.parsed) for r in parsed] == [("new", "10.1/x", True), (None, None, False)]

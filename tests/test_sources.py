@@ -1,11 +1,13 @@
 """Delimited sources and sinks with dirty files, and the per-trip exports."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from collectorlink.sources import exports, files
+from collectorlink.sources.records import read_records
 
 
 def _write(path, text):
@@ -57,20 +59,43 @@ def test_strict_read_rejects_long_lines(spark, local_dir):
 def test_long_lines_are_counted_whatever_their_surplus_holds(spark, local_dir):
     path = os.path.join(local_dir, "long.tsv")
     _write(path, "a\tb\n1\t2\n3\t4\t\n5\t6\t\tX\n7\t\tY\n8\n9\t\"\"\n\"t\t\"\n")
-    for multi_line in (True, False):
-        read = files.read_tsv_tolerant(spark, path, multi_line=multi_line)
-        assert read.skipped_lines == 3
-        assert sorted((r.a, r.b) for r in read.rows.collect() if r.b) == [("1", "2")]
-        assert sorted(r.a for r in read.rows.collect()) == ["1", "8", "9", "t\t"]
+    read = files.read_tsv_tolerant(spark, path)
+    assert read.skipped_lines == 3
+    assert sorted((r.a, r.b) for r in read.rows.collect() if r.b) == [("1", "2")]
+    assert sorted(r.a for r in read.rows.collect()) == ["1", "8", "9", "t\t"]
 
 
 def test_quoted_line_breaks_stay_in_their_field(spark, local_dir):
     path = os.path.join(local_dir, "breaks.tsv")
     _write(path, 'a\tb\n1\t"x\ny"\n2\t"p\r\n\nq"\n3\tz 5" tall\n')
     rows = files.read_tsv(spark, path).collect()
-    assert [(r.a, r.b) for r in rows] == [("1", "x\ny"), ("2", "p\r\n\nq"), ("3", 'z 5" tall')]
-    with pytest.raises(files.MalformedFileError):
-        files.read_tsv(spark, path, multi_line=False)
+    assert sorted((r.a, r.b) for r in rows) == [("1", "x\ny"), ("2", "p\r\n\nq"), ("3", 'z 5" tall')]
+
+
+def test_split_files_read_like_whole_ones(spark, local_dir):
+    rng = random.Random(4)
+    # pieces of made-up records: quotes that open, close, are doubled or stray, and line breaks in and outside of fields
+    pieces = ["a", "bc", "\t", "\t", '"', '"x"', '""', '"p\nq"', '"r\r\n\n', "\n", "\n", '"\t"', '"\n']
+    for n in range(5):
+        calm = 'k\t"two\nlines"\n' * 30 if n % 3 else "k\tplain\n" * 30
+        text = "".join("".join(rng.choice(pieces) for _ in range(60)) + ('"\n' if rng.random() < 0.5 else "\n") + calm for _ in range(3))
+        text = ("h1\th2\n" + text).replace("\r", "")
+        _write(os.path.join(local_dir, f"f{n}", "part.tsv"), text.replace("\n", "\r\n") if n % 2 else text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for n in range(5):
+            path = os.path.join(local_dir, f"f{n}")
+            whole = spark.read.csv(path, schema="h1 string, h2 string, h3 string, h4 string, h5 string", sep="\t", header=True, multiLine=True, **files.TEXT_OPTIONS)
+            records = read_records(spark, path, "\t")
+            assert spark.read.text(path).rdd.getNumPartitions() > 2
+            split = records.select(F.from_csv("value", whole.schema.simpleString()[7:-1].replace(":", " "), dict(files.TEXT_OPTIONS, sep="\t")).alias("f")).select("f.*")
+            # read as a whole, line ends in fields are normalised, and a field still open at the end takes the last one
+            key = lambda r: tuple((v is not None, v and v.replace("\r", "").rstrip("\n")) for v in r)
+            assert sorted(map(key, split.collect())) == sorted(map(key, whole.collect())), n
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
 def test_header_only_file(spark, local_dir):
