@@ -7,6 +7,8 @@ reads only the tables and columns it needs and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +31,28 @@ from collectorlink.operators import (
     trips,
     upsert,
 )
+from collectorlink.operators.postings import write_index
 from collectorlink.plans import linkage
 from collectorlink.plans.linkage import Linkage
-from collectorlink.session import scratch_dir
+from collectorlink.session import checkpoint_root, scratch_dir
 from collectorlink.sources import exports, files
-from collectorlink.sources.tables import Tables
+from collectorlink.sources.tables import Tables, table_path
 
 
 def _linkage(spark: SparkSession, tables_dir: str) -> Linkage:
     return Linkage.from_tables(Tables(spark, tables_dir))
 
 
+def _index_of(spark: SparkSession, tables_dir: str, table: str, purpose: str, write: Callable[[DataFrame], str]) -> str:
+    """The index that ``write`` makes of a table, stored until the table's files change."""
+    state = files.state_of(spark, table_path(tables_dir, table))
+    known = f"{checkpoint_root(spark)}/collectorlink/indexes/{purpose}-{state}"
+    if not files.is_complete(spark, known):
+        path = write(getattr(Tables(spark, tables_dir), table))
+        spark.range(1).select(F.lit(path).alias("value")).coalesce(1).write.mode("overwrite").text(known)
+    return spark.read.text(known).first()[0]
+
+
 def _as_text(df: DataFrame, purpose: str, sep: str = "\t") -> DataFrame:
     """``df`` written as delimited text with header to a new shared folder, and read back from there."""
     out = scratch_dir(df.sparkSession, purpose)
@@ -179,7 +192,8 @@ def duplicate_specimen_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reconcile_collecting_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reconcile.reconcile(t.reconcile_requests, keys.build_event_keys(t.occurrences))
+    index = _index_of(spark, tables_dir, "occurrences", "event-keys", lambda occ: reconcile.write_key_index(keys.build_event_keys(occ)))
+    return reconcile.reconcile(t.reconcile_requests, index)
 
 
 # --- datasets ----------------------------------------------------------------
@@ -282,12 +296,14 @@ def trip_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return search.search_occurrences(t.search_requests, t.occurrences)
+    index = _index_of(spark, tables_dir, "occurrences", "specimens", lambda occ: write_index(search.indexed_occurrences(occ)))
+    return search.search(t.search_requests, index, "gbifid")
 
 
 def search_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return search.search_trips(t.search_requests, t.trip_summaries)
+    index = _index_of(spark, tables_dir, "trip_summaries", "trips", lambda trips_: write_index(search.indexed_trips(trips_)))
+    return search.search(t.search_requests, index, search.CID)
 
 
 # --- quality -----------------------------------------------------------------
@@ -475,7 +491,10 @@ def discover_collecting_trips(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reconcile_collector_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reconcile.reconcile_collector_days(t.collector_day_requests, keys.build_collector_day_keys(t.occurrences))
+    index = _index_of(
+        spark, tables_dir, "occurrences", "day-keys", lambda occ: reconcile.write_key_index(keys.build_collector_day_keys(occ), keys.CID)
+    )
+    return reconcile.reconcile_collector_days(t.collector_day_requests, index)
 
 
 def filtered_facets(spark: SparkSession, tables_dir: str) -> DataFrame:

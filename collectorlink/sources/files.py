@@ -17,6 +17,7 @@ code works on local disk and on cluster storage.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -192,6 +193,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def state_of(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files in a folder; another one as soon as any file changes."""
+    fs, p = _fs(spark, path)
+    found, each = [], fs.listFiles(p, True)
+    while each.hasNext():
+        status = each.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

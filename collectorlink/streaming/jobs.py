@@ -15,7 +15,6 @@ from collectorlink.streaming.common import (
     read_latest,
     read_stream,
     run_until_caught_up,
-    next_version,
     stream_id,
     write_batch_once,
     write_version,
@@ -42,17 +41,15 @@ def stream_occurrence_upsert(
 ) -> None:
     """Merge each micro-batch of arriving versions into the current table.
 
-    The table is kept in ``buckets`` by specimen id, and a batch rewrites only
+    The table is partitioned into ``buckets`` by specimen id, and a batch rewrites only
     those it has specimens of; choose so many that one bucket suits one task.
     The best version per specimen wins (see ``operators.upsert``), so a batch
     replayed after a failure leaves the table as it was.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = next_version(spark, table_path, stream_id(spark, checkpoint), batch_id)
-        if target is None:
-            return
-        update_buckets(batch, table_path, target, "gbifid", upsert.merge_versions, buckets)
+        update_path = f"{checkpoint.rstrip('/')}/merged/{batch_id}"
+        update_buckets(batch, table_path, "gbifid", upsert.merge_versions, buckets, update_path)
 
     q = (
         read_stream(spark, source_dir, schema)
@@ -111,12 +108,12 @@ def stream_reconcile_requests(
 ) -> None:
     """Answer each micro-batch of requests from the stored index of the key table.
 
-    ``key_index`` is a folder that ``operators.reconcile.write_key_index``
-    wrote.  Each batch writes its answers to a folder of its own, exactly once.
+    ``key_index`` is the path of an index that ``operators.reconcile.write_key_index``
+    made, the same that serves batches.  Each batch writes its answers to a folder of its own, exactly once.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        found = reconcile.best_candidates(reconcile.indexed_hits(batch, key_index))
+        found = reconcile.best_candidates(reconcile.key_hits(batch, key_index))
         write_batch_once(found, out_dir, stream_id(spark, checkpoint), batch_id)
 
     q = (

@@ -100,7 +100,7 @@ def test_reports(spark, lk):
 
 def test_reconcile(spark, lk):
     q = spark.createDataFrame([(1, "  tan 12 "), (2, ""), (3, "nothing here"), (4, "TAN 12 1964")], "query_id bigint, query string")
-    got = reconcile.reconcile(q, keys.build_event_keys(lk.occurrences)).collect()
+    got = reconcile.reconcile(q, reconcile.write_key_index(keys.build_event_keys(lk.occurrences))).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.query_id, []).append(r)

@@ -8,7 +8,7 @@ from collectorlink.operators.claims import verify_identified_claims
 from collectorlink.operators.upsert import latest_versions, merge_versions
 from collectorlink.plans.linkage import Linkage
 from collectorlink.plans.refresh import apply_delivery, read_release, release_changes, releases
-from collectorlink.sources import buckets
+from collectorlink.sources import buckets, files
 from collectorlink.sources.tables import Tables
 from tests.oracle import rows_of_spark
 
@@ -43,12 +43,17 @@ def test_update_rewrites_only_its_buckets(spark, tmp_out):
     # made-up specimens
     rows = spark.range(200).select(F.col("id").alias("gbifid"), F.lit("old").alias("text"), F.lit(1).alias("lastinterpreted"))
     update = spark.createDataFrame([(7, "new", 2), (None, "no id", 3)], "gbifid long, text string, lastinterpreted int")
-    buckets.update_buckets(rows, tmp_out, f"{tmp_out}/v=000000", "gbifid", merge_versions, 16)
-    first = buckets._folders(spark, tmp_out)
-    buckets.update_buckets(update, tmp_out, f"{tmp_out}/v=000001", "gbifid", merge_versions, 99)
-    second = buckets._folders(spark, tmp_out)
-    assert len(first) == 16 and sum(first[b] != second[b] for b in first) == 1
-    assert rows_of_spark(buckets.read_buckets(spark, tmp_out, rows.schema)) == rows_of_spark(latest_versions(rows.union(update)))
+    table = f"{tmp_out}/table"
+
+    def stored_files():
+        return set(spark.read.parquet(table).inputFiles())
+
+    buckets.update_buckets(rows, table, "gbifid", merge_versions, 16, f"{tmp_out}/first")
+    first = stored_files()
+    for _ in range(2):  # repeating an update changes no row
+        buckets.update_buckets(update, table, "gbifid", merge_versions, 99, f"{tmp_out}/second")
+        assert len(files.list_dirs(spark, table)) == 16 and len(first - stored_files()) == 1
+        assert rows_of_spark(buckets.read_buckets(spark, table, rows.schema)) == rows_of_spark(latest_versions(rows.union(update)))
 
 
 def test_farthest_positions_over_many_blocks(spark, monkeypatch):

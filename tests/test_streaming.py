@@ -49,8 +49,7 @@ def test_claim_verification_stream_restart_is_exactly_once(spark, small_dir):
 def test_reconcile_stream(spark, small_dir):
     t = Tables(spark, small_dir)
     key_table = keys.build_event_keys(t.occurrences).cache()
-    index, out, ck = (scratch_dir(spark, p) for p in ("index", "ans", "ck"))
-    reconcile.write_key_index(key_table, index)
+    index, out, ck = reconcile.write_key_index(key_table), scratch_dir(spark, "ans"), scratch_dir(spark, "ck")
     src = arrive(
         spark, t.reconcile_requests,
         lambda s: sj.stream_reconcile_requests(spark, s, t.reconcile_requests.schema, index, out, ck),
@@ -58,7 +57,7 @@ def test_reconcile_stream(spark, small_dir):
     )
     sj.stream_reconcile_requests(spark, src, t.reconcile_requests.schema, index, out, ck)
     got = sj.reconcile_answers(spark, out)
-    assert rows(got) == rows(reconcile.reconcile(t.reconcile_requests, key_table))
+    assert rows(got) == rows(reconcile.reconcile(t.reconcile_requests, index))
     assert got.groupBy("query_id", "rank").count().filter(F.col("count") > 1).count() == 0
 
 
@@ -92,13 +91,23 @@ def test_static_person_names_equal_profile_table(spark, small_dir):
     assert rows(ev) == rows(lk.evidence)
 
 
-def test_stored_index_finds_what_a_containment_search_finds(spark, tmp_out):
+def test_stored_index_finds_what_a_containment_search_finds(spark):
     # made-up keys and lookups, with short, blank, unknown and repeated texts
     names = ["Smith 12 1901", "smith 12 1901", "Smithson 7 1901", "Ito 3 1950", "O", ""]
     table = spark.createDataFrame([(i, k) for i, k in enumerate(names + names[:2])], "gbifid long, reconciliation_backend_key string")
     asked = ["smith", " 1901 ", "o", "to", "", None, "zzz", "smith 99", "Ito 3 1950"]
-    reconcile.write_key_index(table, tmp_out)
-    found = reconcile.indexed_hits(spark.createDataFrame(list(enumerate(asked)), "query_id long, query string"), tmp_out)
-    expected = {(n, r.gbifid) for n, a in enumerate(asked) if (a or "").strip() for r in table.collect()
-                if a.strip().lower() in r.reconciliation_backend_key.lower()}
-    assert {(r.query_id, r.gbifid) for r in found.collect()} == expected and found.count() == len(expected)
+    index = reconcile.write_key_index(table)
+    queries = spark.createDataFrame(list(enumerate(asked)), "query_id long, query string")
+
+    def check(rows):
+        found = [(r.query_id, r.gbifid) for r in reconcile.key_hits(queries, index).collect()]
+        expected = {(n, r.gbifid) for n, a in enumerate(asked) if (a or "").strip() for r in rows
+                    if a.strip().lower() in r.reconciliation_backend_key.lower()}
+        assert sorted(found) == sorted(expected)
+
+    check(table.collect())
+    added = spark.createDataFrame([(90, "Smith 99 1901"), (91, "zzz")], table.schema)
+    removed = table.filter("gbifid in (0, 3)")
+    for _ in range(2):  # the second time changes nothing
+        reconcile.change_key_index(index, "more", added, removed)
+        check(table.exceptAll(removed).union(added).collect())
