@@ -29,8 +29,9 @@ from collectorlink.llm.hashing import mixed
 BREAK = b"."
 #: What ends a piece of text becomes a full stop, and a tab a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
-CHUNK = 4 << 20  # bytes split into words at once
-ENTRIES = 2_000_000  # phrases or words gathered in a task before they are written, and phrases in a region
+CHUNK = 1 << 20  # bytes split into words at once
+WORDS = 200_000  # different words a task holds before it writes or forgets them
+ENTRIES = 1_000_000  # phrases gathered in a task before they are written, and phrases in a region
 QUOTIENT_BITS = 26  # of the bitmap: 8 MB
 UNKNOWN = "und"
 
@@ -59,7 +60,7 @@ class _WordIds(dict):
         self.seed = seed
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > ENTRIES:
+        if len(self) > WORDS:
             self.clear()
             self[BREAK] = 0
         self[word] = found = word_id(word, self.seed) if word != BREAK else 0
@@ -108,16 +109,18 @@ def word_counts(texts: DataFrame, seed: int) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Counter] = defaultdict(Counter)
 
-        def written() -> pd.DataFrame:
-            rows = [(lang, w, np.uint64(word_id(w, seed)).astype(np.int64), n) for lang, c in found.items() for w, n in c.items() if w != BREAK]
-            return pd.DataFrame(rows, columns=["lang", "word", "id", "n"])
+        def written() -> Iterator[pd.DataFrame]:
+            for lang, counter in found.items():
+                counter.pop(BREAK, None)
+                ids = np.fromiter((word_id(w, seed) for w in counter), np.uint64, len(counter)).view(np.int64)
+                yield pd.DataFrame({"lang": lang, "word": list(counter), "id": ids, "n": list(counter.values())})
+            found.clear()
 
         for lang, words in _by_language(batches):
             found[lang].update(words)
-            if sum(map(len, found.values())) > ENTRIES // 4:
-                yield written()
-                found.clear()
-        yield written()
+            if sum(map(len, found.values())) > WORDS:
+                yield from written()
+        yield from written()
 
     parts = texts.mapInPandas(counted, "lang string, word binary, id long, n long")
     return parts.groupBy("lang", F.col("word").cast("string").alias("word"), "id").agg(F.sum("n").alias("n"))
