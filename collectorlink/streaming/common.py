@@ -63,6 +63,11 @@ def write_batch_once(df: DataFrame, out_dir: str, stream: str, batch_id: int) ->
     df.write.mode("overwrite").parquet(path)
 
 
+def run_unwritten(df: DataFrame) -> None:
+    """Compute a replayed batch whose output exists already, so that the stream's state moves on with it."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) -> DataFrame:
     """Union of all complete batch folders (empty when none)."""
     done = [
@@ -78,7 +83,9 @@ def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) ->
 def write_version(df: DataFrame, table_path: str, stream: str, batch_id: int) -> None:
     """Replace a small result table by writing the version of this batch."""
     path = next_version(df.sparkSession, table_path, stream, batch_id)
-    if path is not None:
+    if path is None:
+        run_unwritten(df)
+    else:
         df.write.mode("overwrite").parquet(path)
 
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from collectorlink.functions import names_agree
 from collectorlink.operators import attribution, claims, profiles, reconcile, upsert
+from collectorlink.sources import files
 from collectorlink.sources.buckets import read_buckets, update_buckets
 from collectorlink.streaming.common import (
+    batch_folder,
     read_batches,
     read_latest,
     read_stream,
+    run_unwritten,
     run_until_caught_up,
     stream_id,
     write_batch_once,
@@ -164,8 +166,11 @@ def interpretation_volume(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- trip attribution -----------------------------------------------------------
 
-CONSENSUS_SCHEMA = (
-    "cluster_stage1_id bigint, Object string, Family string, Given string, recordedby_first_familyname string"
+# one row for each change of a trip's verdict, numbered by the batch that made it
+VERDICT_SCHEMA = (
+    "cluster_stage1_id bigint, "
+    "verdict struct<Object: string, Family: string, Given: string, recordedby_first_familyname: string>, "
+    "change bigint"
 )
 
 
@@ -190,8 +195,9 @@ def stream_trip_attribution(
     Arriving claims are verified and paired with their trips by stream-static
     joins; the per-trip state is the mergeable aggregate consensus needs
     (smallest and largest person and surname, smallest names), kept in
-    Spark's state store.  Each batch rewrites the consensus table from the
-    complete aggregate, so a trip that gains conflicting evidence drops out.
+    Spark's state store.  A batch writes only the trips whose verdict it
+    changed, so a trip without new evidence is never written again, and one
+    that loses its consensus is written once more, without a person.
     """
     stream = read_stream(spark, source_dir, schema)
     verified = claims.verify_claims(stream, occurrences, profiles_df)
@@ -206,19 +212,22 @@ def stream_trip_attribution(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        cons = batch.filter(
-            (F.col("_omin") == F.col("_omax")) & (F.col("_smin") == F.col("_smax")) & names_agree("_smin", "Family")
-        ).select(
-            CID,
-            F.col("_omin").alias("Object"),
-            "Family",
-            "Given",
-            F.col("_smin").alias("recordedby_first_familyname"),
+        made_by = stream_id(spark, checkpoint)
+        if files.is_complete(spark, batch_folder(table_path, made_by, batch_id)):
+            run_unwritten(batch)
+            return
+        earlier = read_batches(spark, table_path, VERDICT_SCHEMA)
+        number = (earlier.agg(F.max("change")).first()[0] or 0) + 1
+        agreed = F.struct(
+            F.col("_omin").alias("Object"), "Family", "Given", F.col("_smin").alias("recordedby_first_familyname")
         )
-        write_version(cons, table_path, stream_id(spark, checkpoint), batch_id)
+        now = batch.select(CID, F.when(attribution.is_consensus(), agreed).alias("verdict"))
+        changed = now.join(_newest(earlier).withColumnRenamed("verdict", "old"), CID, "left")
+        changed = changed.filter(~F.col("verdict").eqNullSafe(F.col("old")))
+        write_batch_once(changed.select(CID, "verdict", F.lit(number).cast("bigint").alias("change")), table_path, made_by, batch_id)
 
     q = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -227,5 +236,13 @@ def stream_trip_attribution(
     run_until_caught_up(q)
 
 
+def _newest(changes: DataFrame) -> DataFrame:
+    """``(trip, verdict)`` after all changes; the verdict of a trip without consensus is null."""
+    last = changes.groupBy(CID).agg(F.max(F.struct("change", "verdict")).alias("last"))
+    return last.select(CID, "last.verdict")
+
+
 def trip_consensus_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, CONSENSUS_SCHEMA)
+    """Trips that have consensus now, with their person and names."""
+    newest = _newest(read_batches(spark, table_path, VERDICT_SCHEMA))
+    return newest.filter("verdict is not null").select(CID, "verdict.*")

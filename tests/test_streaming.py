@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch definitions across stops and restarts."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from collectorlink.operators import attribution, claims, keys, reconcile, upsert
@@ -7,6 +9,7 @@ from collectorlink.plans.linkage import Linkage
 from collectorlink.session import scratch_dir
 from collectorlink.sources.tables import Tables
 from collectorlink.streaming import jobs as sj
+from collectorlink.streaming.common import read_batches
 
 
 def arrive(spark, df, run, batches=4, run_every=2):
@@ -70,15 +73,37 @@ def test_daily_volume_counts_late_rows(spark, small_dir):
     assert rows(got) == rows(want)
 
 
-def test_trip_attribution_stream(spark, small_dir):
+def test_trip_attribution_stream_writes_only_changed_verdicts(spark, small_dir):
     t = Tables(spark, small_dir)
     table, ck = scratch_dir(spark, "cons"), scratch_dir(spark, "ck")
-    arrive(
-        spark, t.claims,
-        lambda s: sj.stream_trip_attribution(spark, s, t.claims.schema, t.occurrences, t.profiles, t.person_registry, table, ck),
-    )
-    got = sj.trip_consensus_table(spark, table)
-    assert rows(got) == rows(Linkage.from_tables(t).consensus)
+
+    def run(src):
+        sj.stream_trip_attribution(spark, src, t.claims.schema, t.occurrences, t.profiles, t.person_registry, table, ck)
+
+    src = arrive(spark, t.claims, run)
+    want = rows(Linkage.from_tables(t).consensus)
+    assert rows(sj.trip_consensus_table(spark, table)) == want
+
+    def written():
+        return rows(read_batches(spark, table, sj.VERDICT_SCHEMA))
+
+    first, last = written(), {}
+    for trip, verdict, _ in sorted(first, key=lambda r: (r[0], r[2])):
+        assert verdict != last.get(trip)
+        last[trip] = verdict
+
+    # a batch that was written but not yet marked as done is run again without further effect
+    commits = os.path.join(ck, "commits")
+    newest = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(newest), f".{newest}.crc"):
+        os.remove(os.path.join(commits, f))
+    run(src)
+    assert written() == first
+
+    # evidence that repeats what is known writes no trip again
+    t.claims.filter(F.col("Object").endswith(want[0][1])).write.mode("append").parquet(src)
+    run(src)
+    assert written() == first
 
 
 def test_static_person_names_equal_profile_table(spark, small_dir):
