@@ -1,7 +1,7 @@
 """Conversations as training windows of a limited number of tokens.
 
 Running sums of the turns' tokens cut a conversation into windows at turn
-borders.  Each window opens with the conversation's system turn and repeats the
+borders, none above the budget.  Each window opens with the conversation's system turn and repeats the
 end of the window before it, as far as the history budget allows, so the model
 sees what it answers to.  Only assistant turns are learned, and each in one
 window only: where it is repeated as history, it is outside the loss mask.
@@ -38,8 +38,8 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
 
     ``loss`` lists the learned parts of ``text`` as ``(start, length)`` in code
     points; ``n_repeated`` counts the leading turns that an earlier window had.
-    The system turn comes on top of ``budget``, and a turn that doesn't fit the
-    budget has a window to itself but for the history.  Null texts and roles
+    The system turn comes on top of ``budget``; all others of a window stay
+    within it, history included, but for a single turn that is longer by itself.  Null texts and roles
     are empty, line breaks in roles become spaces, and turns with equal numbers
     are ordered by role and text.  The turns of one conversation are sorted in
     one task, which spills; the turns of one window are all that is gathered.
@@ -60,7 +60,14 @@ def format_windows(conversations: DataFrame, budget: int = 1024, history: int =
     by_place = Window.partitionBy("conv_id").orderBy("place")
     before = F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     placed = placed.withColumn("before", F.coalesce(before, F.lit(0)))
-    placed = placed.withColumn("window", F.floor(F.col("before") / (budget - history)))
+    # each cell of running sums is a window; its last turn may reach past the budget and then has the next one to itself
+    fresh = budget - history
+    placed = placed.withColumn("cell", F.floor(F.col("before") / fresh))
+    opened = F.min("before").over(Window.partitionBy("conv_id", "cell"))
+    alone = (F.col("before") > opened) & (F.col("before") + F.col("tokens") > opened + fresh)
+    placed = placed.withColumn("alone", alone)
+    starts = F.col("alone") | (F.col("cell") != F.lag("cell", 1, 0).over(by_place))
+    placed = placed.withColumn("starts", starts.cast("int")).withColumn("window", F.sum("starts").over(by_place))
     following = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1)
     whole = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opening = F.first(F.when(system, F.col("text")), ignorenulls=True).over(whole)

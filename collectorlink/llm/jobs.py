@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from collectorlink.llm import (
 )
 from collectorlink.sources.tables import read_table
 
-#: Session setting that holds the secret key of the pseudonyms.
-KEY_SETTING = "spark.collectorlink.pseudonyms.key"
+#: Session setting that holds the key of the pseudonyms; Spark's logs redact settings named secret.
+KEY_SETTING = "spark.collectorlink.pseudonyms.secret"
 
 
 def held_out(identity: Column, parts: int, part: int) -> Column:
@@ -57,15 +59,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from the session's settings; without one, pseudonyms are the same for everyone and can be undone."""
-    return spark.conf.get(KEY_SETTING, "no key set")
+    """The key from the session's settings, or a random one that is used once and forgotten.
+
+    Only with a key of their own do several runs give a value the same pseudonym.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of values replaced."""
-    docs = read_table(spark, tables_dir, "documents")
-    found = pseudonyms.pseudonymised(F.col("text"), pseudonym_key(spark))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

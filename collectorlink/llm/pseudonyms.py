@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # a domain name has at most 127 labels; the last may be followed by a full stop
@@ -43,8 +43,8 @@ def _number(seed: Column, at: Column | int = 0) -> Column:
     return F.conv(F.substring(seed, at * 4 % 124 + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def _digest(key: str, turn: int, value: Column) -> Column:
-    return F.sha2(F.concat(F.lit(f"{key}/{turn}/"), value.cast("string")), 512)
+def _digest(key: Column, turn: int, value: Column) -> Column:
+    return F.sha2(F.concat(key, F.lit(f"/{turn}/"), value.cast("string")), 512)
 
 
 def _shifted(half: Column, seed: Column) -> Column:
@@ -57,7 +57,7 @@ def _shifted(half: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(half, ""), moved), "")
 
 
-def permuted(compact: Column, key: str) -> Column:
+def permuted(compact: Column, key: Column) -> Column:
     """Keyed permutation of lower-case letters and digits, each place keeping its kind."""
     middle = F.floor(F.length(compact) / 2).cast("int")
     left, right = F.substring(compact, F.lit(1), middle), F.substring(compact, middle + 1, F.length(compact))
@@ -75,7 +75,7 @@ def permuted(compact: Column, key: str) -> Column:
     return F.array_join(halves, "")
 
 
-def _with_check_digit(compact: Column, key: str) -> Column:
+def _with_check_digit(compact: Column, key: Column) -> Column:
     """A card number's other digits permuted, and the check digit that fits them."""
     def total(digits: Column) -> Column:
         values = F.transform(
@@ -106,7 +106,7 @@ def _kept_start(value: Column) -> Column:
     return F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2})|gh[a-z]_|sk-|A[KS]IA)", 0)
 
 
-def _mixed_radix(parts: tuple[Column, Column], sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
+def _mixed_radix(parts: tuple[Column, Column], sizes: tuple[int, int], key: Column) -> tuple[Column, Column]:
     a, b = parts
     for turn in range(2):
         a = (a + _number(_digest(key, 2 * turn, b))) % sizes[0]
@@ -114,7 +114,7 @@ def _mixed_radix(parts: tuple[Column, Column], sizes: tuple[int, int], key: str)
     return a, b
 
 
-def _other_date(value: Column, key: str) -> Column:
+def _other_date(value: Column, key: Column) -> Column:
     """A real date in the same layout; null where ``value`` is no real date of the range."""
     iso = value.rlike(r"^\d{4}-")
     parts = F.split(value, "[./-]")
@@ -128,14 +128,14 @@ def _other_date(value: Column, key: str) -> Column:
     return F.when(inside, F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(local))
 
 
-def _other_address(value: Column, key: str) -> Column:
+def _other_address(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     high, low = _mixed_radix((parts[0] * 256 + parts[1], parts[2] * 256 + parts[3]), (65536, 65536), key)
     bytes_ = [F.floor(high / 256), high % 256, F.floor(low / 256), low % 256]
     return F.concat_ws(".", *[b.cast("int").cast("string") for b in bytes_])
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """What stands for one found value."""
     start = _kept_start(value)
     rest = F.substring(value, F.length(start) + 1, F.length(value))
@@ -157,7 +157,7 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymised(text: Column, key: str) -> Column:
+def pseudonymised(text: Column, key: Column) -> Column:
     """Struct ``(text, n_replaced)``: the text with every found value replaced, and their number.
 
     Null stays null; all characters outside the values stay as they are.
@@ -173,3 +173,22 @@ def pseudonymised(text: Column, key: str) -> Column:
 
     # the lambda variable holds the values, so that they are looked for once
     return F.transform(F.array(values), replaced)[0]
+
+
+def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``docs`` with pseudonyms in ``text``, and ``n_replaced``, which replaces a column of that name.
+
+    The ``key`` reaches the tasks as the result of a subquery, so neither query
+    plans nor event logs show it.  An empty one is refused: anyone could undo
+    the pseudonyms.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_replaced")]
+    rows = docs.select(F.struct(*others).alias("given"), F.col(text).alias("text"), secret.alias("key"))
+    found = rows.select("given", pseudonymised(F.col("text"), F.col("key")).alias("found"))
+    return found.select(
+        *[F.col("found.text").alias(c) if c == text else F.col(f"given.`{c}`") for c in docs.columns if c != "n_replaced"],
+        "found.n_replaced",
+    )
