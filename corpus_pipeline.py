@@ -15,15 +15,18 @@ from collectorlink.llm.common import broadcast_if_small, stored
 from collectorlink.sources.tables import read_table
 
 
+ROW = "_pipeline_row_key"
+
+
 def _keyed(docs: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` with a ``row_key`` of their own for all rows, also those that share a ``doc_id`` or have none."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), purpose)
+    """``docs`` with a key of their own, ``ROW``, for all rows, also those that share a ``doc_id`` or have none."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), purpose)
 
 
 def _without(docs: DataFrame, keys: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` without the rows whose ``row_key`` is in ``keys``, and without that column."""
-    gone = broadcast_if_small(stored(keys.select("row_key").distinct(), purpose))
-    return docs.join(gone, "row_key", "left_anti").drop("row_key")
+    """``docs`` without the rows whose ``ROW`` is in ``keys``, and without that column."""
+    gone = broadcast_if_small(stored(keys.select(ROW).distinct(), purpose))
+    return docs.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,24 +38,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, one row with the smallest id; rows without an id come last."""
     docs = _keyed(docs, "pipeline-rows")
-    found = near_duplicates.near_duplicates(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    groups = stored(found.join(docs.select("row_key", "doc_id"), "row_key"), "pipeline-groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = groups.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return _without(docs, groups.join(kept, "row_key", "left_anti"), "pipeline-copies")
+    found = near_duplicates.near_duplicates(docs, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = stored(found.join(docs.select(ROW, "doc_id"), ROW), "pipeline-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return _without(docs, groups.join(kept, ROW, "left_anti"), "pipeline-copies")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     docs = _keyed(docs, "pipeline-rows")
-    found = decontaminate.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), "row_key")
-    return _without(docs, found.select(F.col("doc_id").alias("row_key")), "pipeline-contaminated")
+    found = decontaminate.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), ROW)
+    return _without(docs, found.select(F.col("doc_id").alias(ROW)), "pipeline-contaminated")
 
 
 def pseudonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    text = pseudonyms.pseudonymised(F.col("text"), jobs.pseudonym_key(spark)).getField("text")
-    return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    found = pseudonyms.pseudonymise(docs, jobs.pseudonym_key(spark))
+    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
