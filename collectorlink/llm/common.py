@@ -41,9 +41,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """A stored table of short rows, marked to be sent to every executor if it has few enough of them."""
-    return F.broadcast(df) if df.count() <= most else df
+def broadcast_if_small(df: DataFrame, most: int = 2_000_000, array: str | None = None) -> DataFrame:
+    """A stored table, marked to be sent to every executor if it is small enough.
+
+    Its rows must be short; with an ``array`` column of any length, the members of all arrays are counted instead.
+    """
+    size = F.count(F.lit(1)) if array is None else F.sum(F.size(array))
+    return F.broadcast(df) if (df.agg(size).first()[0] or 0) <= most else df
 
 
 def ascii_lower(text: Column) -> Column:

@@ -194,7 +194,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
     wanted = variants.filter("differ").groupBy(F.col("at.doc_key").alias("doc_key")).agg(
         F.collect_list(F.struct("key", "variant", "copies", "at.start", "at.n")).alias("wanted")
     )
-    wanted = broadcast_if_small(stored(wanted, "repeats-wanted"), 500_000)
+    wanted = broadcast_if_small(stored(wanted, "repeats-wanted"), 1_000_000, "wanted")
 
     def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -248,7 +248,7 @@ def remove_repeats(docs: DataFrame, identity: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(identity).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("doc_key", F.xxhash64("_id", "text"))
     runs = repeated_ranges(rows).groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
-    runs = broadcast_if_small(stored(runs, "repeats-runs"), 500_000)
+    runs = broadcast_if_small(stored(runs, "repeats-runs"), 1_000_000, "removed")
     data = F.col("text").cast("binary")
     starts = F.concat(F.array(F.lit(0)), F.col("removed.last"))
     ends = F.concat(F.col("removed.first"), F.array(F.octet_length("text")))
