@@ -125,6 +125,15 @@ def trip_person_pairs(verified: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
 
 
+def merged_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of several sets of evidence as one row per (trip, person) again."""
+    return pairs.groupBy(CID, "Object").agg(
+        F.min("_psmin").alias("_psmin"),
+        F.max("_psmax").alias("_psmax"),
+        F.array_distinct(F.flatten(F.collect_list("_psurnames"))).alias("_psurnames"),
+    )
+
+
 def trip_verdicts(pairs: DataFrame, names: DataFrame, with_lists: bool) -> DataFrame:
     """Per trip: the consensus statistics (and, ``with_lists``, the sorted sets)."""
     per_person = names.groupBy(F.col("Object").alias("_nobj")).agg(

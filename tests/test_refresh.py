@@ -39,6 +39,19 @@ def test_two_deliveries_equal_one_build(spark, odd_dir, tmp_out):
         assert tuple(r)[1:] == (old.count(), new.count(), new.exceptAll(old).count(), old.exceptAll(new).count())
 
 
+def test_small_delivery_rewrites_only_what_it_touches(spark, odd_dir, tmp_out):
+    t = Tables(spark, odd_dir)
+    trip = F.col("cluster_stage1_id")
+    one = t.occurrences.filter(F.col("gbifid").isNotNull() & trip.isNotNull()).agg(F.min("gbifid")).first()[0]
+    late = F.coalesce(F.col("gbifid") == one, F.lit(False))
+    before = apply_delivery(spark, "a", t.occurrences.filter(~late), t, tmp_out)
+    after = apply_delivery(spark, "b", t.occurrences.filter(late), t, tmp_out)
+    for table in ("occ", "reconcile_rb_rn_yr", "cluster", "claims_recordedBy"):
+        assert len(files.list_dirs(spark, f"{before}/{table}")) > 5
+        assert len([d for d in files.list_dirs(spark, f"{after}/{table}") if "=" in d]) <= 3
+    assert rows_of_spark(read_release(spark, after, "occ")) == rows_of_spark(Linkage.from_tables(t).attributed_occurrences)
+
+
 def test_update_rewrites_only_its_buckets(spark, tmp_out):
     # made-up specimens
     rows = spark.range(200).select(F.col("id").alias("gbifid"), F.lit("old").alias("text"), F.lit(1).alias("lastinterpreted"))
