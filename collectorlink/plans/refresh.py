@@ -28,7 +28,7 @@ from collectorlink.sources import files
 from collectorlink.sources.buckets import bucket_of, buckets_of
 from collectorlink.sources.tables import Tables
 
-PARTS = 64
+PARTS = 16  # for tables of some GB; larger ones need more, so that a part suits a few tasks
 PART = "_part"
 NO_ROWS = "no_rows"  # a folder that has a table's columns only
 KEYS = {
