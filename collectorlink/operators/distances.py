@@ -1,4 +1,4 @@
-"""How far apart a person's specimens of one day were collected."""
+"""Where people were on a day: how far apart their own specimens lie, and whom they met."""
 
 from __future__ import annotations
 
@@ -22,6 +22,18 @@ def great_circle_km(a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column)
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))
 
 
+def day_specimens(attributed: DataFrame) -> DataFrame:
+    """``(profile, eventdate, gbifid, lat, lon)``: attributed specimens of a single day with valid coordinates, each once."""
+    rows = attributed.select(
+        F.col("bionomia_profile_id").alias("profile"),
+        "eventdate",
+        "gbifid",
+        F.col("decimallatitude").alias("lat"),
+        F.col("decimallongitude").alias("lon"),
+    ).filter("profile IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
+    return rows.filter(single_day("eventdate").isNotNull()).distinct()
+
+
 def collector_day_distances(attributed: DataFrame) -> DataFrame:
     """Per person and day with several positions: specimens, positions and the greatest distance.
 
@@ -32,14 +44,7 @@ def collector_day_distances(attributed: DataFrame) -> DataFrame:
     nearer to it are left out.  The others are compared in blocks, and no task
     holds more than two blocks of a day at once.
     """
-    rows = attributed.select(
-        F.col("bionomia_profile_id").alias("profile"),
-        "eventdate",
-        "gbifid",
-        F.col("decimallatitude").alias("lat"),
-        F.col("decimallongitude").alias("lon"),
-    ).filter("profile IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
-    rows = stored(rows.filter(single_day("eventdate").isNotNull()).distinct(), "day-specimens")
+    rows = stored(day_specimens(attributed), "day-specimens")
     days = rows.groupBy(*DAY).agg(
         F.count_distinct("gbifid").alias("specimens"),
         F.count_distinct("lat", "lon").alias("positions"),
@@ -69,6 +74,42 @@ def collector_day_distances(attributed: DataFrame) -> DataFrame:
     return days.join(met.groupBy(*DAY).agg(F.max("km").alias("max_km")), DAY).select(*DAY, "specimens", "positions", "max_km")
 
 
+def collector_encounters(attributed: DataFrame, km: float = 10.0) -> DataFrame:
+    """Pairs of people with positions at most ``km`` apart on the same day, and on how many days.
+
+    Space is cut into cubes of that width, with the Earth as a sphere in it, so
+    neither the poles nor the 180th meridian are special.  Positions so near to
+    each other lie in the same cube or in neighbouring ones; only those are compared.
+    """
+    if km <= 0:
+        raise ValueError("km must be above 0")
+    places = day_specimens(attributed).select("profile", "eventdate", "lat", "lon").distinct()
+    lat, lon, width = F.radians("lat"), F.radians("lon"), km + ROUNDING_KM
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    placed = stored(places.withColumns({n: F.floor(a * EARTH_KM / width) for n, a in axes.items()}), "day-cubes")
+    visits = placed.withColumnsRenamed({"profile": "person_a", "lat": "a_lat", "lon": "a_lon"})
+    for axis in axes:
+        visits = visits.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    near = great_circle_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= km
+    met = visits.join(placed, ["eventdate", *axes]).filter((F.col("person_a") < F.col("profile")) & near)
+    days = met.select("person_a", F.col("profile").alias("person_b"), single_day("eventdate").alias("day")).distinct()
+    return days.groupBy("person_a", "person_b").agg(
+        F.count("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
+COLLECTOR_ENCOUNTERS_SQL = f"""WITH a AS ({ATTRIBUTE_SPECIMENS_SQL}),
+p AS (
+  SELECT DISTINCT bionomia_profile_id AS who, {DAY_SQL} AS day, decimallatitude AS lat, decimallongitude AS lon
+  FROM a WHERE bionomia_profile_id IS NOT NULL AND {DAY_SQL} IS NOT NULL
+    AND decimallatitude BETWEEN -90 AND 90 AND decimallongitude BETWEEN -180 AND 180)
+SELECT a.who AS person_a, b.who AS person_b, count(DISTINCT day) AS days, min(day) AS first_day, max(day) AS last_day
+FROM p a JOIN p b USING (day)
+WHERE a.who < b.who AND 2 * {EARTH_KM} * asin(least(1, sqrt(
+        power(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(b.lon - a.lon) / 2), 2)))) <= 10
+GROUP BY 1, 2"""
+
 COLLECTOR_DAY_DISTANCES_SQL = f"""WITH a AS ({ATTRIBUTE_SPECIMENS_SQL}),
 r AS (
   SELECT bionomia_profile_id AS profile, eventdate, gbifid, decimallatitude AS lat, decimallongitude AS lon

@@ -1,18 +1,25 @@
-"""Coordinates for specimens without any, from duplicates and from the collector's day."""
+"""Coordinates for specimens without any: inferred from others, or listed for people to find."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collectorlink import sqlparts as _q
-from collectorlink.operators.attribution import left_join_keeping_nulls
+from collectorlink.functions import repair_id, trim_ws
+from collectorlink.operators.attribution import CID, left_join_keeping_nulls
 from collectorlink.operators.keys import DAY_FIELDS, EVENT_FIELDS, row_key
 from collectorlink.operators.trips import DAY_SQL, single_day
+from collectorlink.operators.upsert import CURRENT_OCCURRENCES_SQL, latest_versions
 
 LAT, LON = "decimallatitude", "decimallongitude"
 
 
+def located() -> Column:
+    """Whether a row has valid coordinates; never null."""
+    return F.coalesce(F.col(LAT).between(-90, 90) & F.col(LON).between(-180, 180), F.lit(False))
+
+
 def georeference_specimens(occurrences: DataFrame) -> DataFrame:
     """Every occurrence row with its own or inferred coordinates and where they come from.
 
@@ -24,7 +31,7 @@ def georeference_specimens(occurrences: DataFrame) -> DataFrame:
         "gbifid",
         LAT,
         LON,
-        F.coalesce(F.col(LAT).between(-90, 90) & F.col(LON).between(-180, 180), F.lit(False)).alias("located"),
+        located().alias("located"),
         row_key(EVENT_FIELDS).alias("event"),
         F.when(single_day("eventdate").isNotNull(), row_key(DAY_FIELDS)).alias("day"),
     )
@@ -48,6 +55,43 @@ def georeference_specimens(occurrences: DataFrame) -> DataFrame:
     return own.unionByName(inferred)
 
 
+def georeferencing_worklist(occurrences: DataFrame) -> DataFrame:
+    """Each trip's days without a located specimen, with their localities and the nearest located days.
+
+    Rests on the latest version of each specimen.  Specimens are first reduced to
+    one row per trip and day, so the search for the nearest days only orders days.
+    """
+    specimens = latest_versions(occurrences).select(
+        repair_id(CID).alias(CID), single_day("eventdate").alias("day"), trim_ws("locality").alias("locality"), LAT, LON, located().alias("located")
+    )
+    days = specimens.filter((F.col(CID) >= 0) & F.col("day").isNotNull()).groupBy(CID, "day").agg(
+        F.count(F.lit(1)).alias("specimens"),
+        F.array_sort(F.collect_set(F.when(F.col("locality") != "", F.col("locality")))).alias("localities"),
+        F.avg(F.when(F.col("located"), F.col(LAT))).alias("latitude"),
+        F.avg(F.when(F.col("located"), F.col(LON))).alias("longitude"),
+    )
+    place = F.when(F.col("latitude").isNotNull(), F.struct("day", "latitude", "longitude"))
+    in_order = Window.partitionBy(CID).orderBy("day")
+    before = F.last(place, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # the next located day is the last one seen in reverse order, which needs no second pass over what follows
+    after = F.last(place, ignorenulls=True).over(Window.partitionBy(CID).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1))
+    listed = days.withColumns({"before": before, "after": after}).filter("latitude IS NULL")
+    nearest = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("before", "after") for c in ("day", "latitude", "longitude")]
+    return listed.select(CID, "day", "specimens", "localities", *nearest)
+
+
+GEOREFERENCING_WORKLIST_SQL = f"""WITH s AS (
+  SELECT {_q.repair_sql(CID)} AS c, {DAY_SQL} AS d, {_q.trim_sql('locality')} AS locality, {LAT} AS lat, {LON} AS lon,
+         COALESCE({LAT} BETWEEN -90 AND 90 AND {LON} BETWEEN -180 AND 180, false) AS ok
+  FROM ({CURRENT_OCCURRENCES_SQL})),
+t AS (SELECT * FROM s WHERE c >= 0 AND d IS NOT NULL),
+placed AS (SELECT c, d, avg(lat) AS lat, avg(lon) AS lon FROM t WHERE ok GROUP BY c, d),
+todo AS (SELECT c, d, count(*) AS n, {_q.sorted_set_sql("nullif(locality, '')")} AS localities FROM t GROUP BY c, d HAVING NOT bool_or(ok))
+SELECT todo.c AS {CID}, todo.d AS day, n AS specimens, localities, b.d AS before_day, b.lat AS before_latitude, b.lon AS before_longitude,
+       a.d AS after_day, a.lat AS after_latitude, a.lon AS after_longitude
+FROM todo LEFT JOIN placed b ON b.c = todo.c AND b.d = (SELECT max(d) FROM placed p WHERE p.c = todo.c AND p.d < todo.d)
+LEFT JOIN placed a ON a.c = todo.c AND a.d = (SELECT min(d) FROM placed p WHERE p.c = todo.c AND p.d > todo.d)"""
+
 GEOREFERENCE_SPECIMENS_SQL = f"""WITH r AS (
   SELECT gbifid, {LAT} AS lat, {LON} AS lon,
          COALESCE({LAT} BETWEEN -90 AND 90 AND {LON} BETWEEN -180 AND 180, false) AS located,

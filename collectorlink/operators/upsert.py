@@ -3,7 +3,7 @@
 Records of one specimen (``gbifid``) arrive as versions stamped with
 ``lastinterpreted``.  The current table keeps, per ``gbifid``, the version
 with the greatest stamp; among equal stamps the row whose columns compare
-smallest as text, column by column with nulls first, wins.  That is a total
+smallest, column by column with nulls first, wins.  That is a total
 order, so the result does not depend on arrival order, and keeping the best
 version is associative, commutative and idempotent: merging batches in any
 grouping, or merging the same batch twice, gives the same table.
@@ -15,44 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Ends each column's text in the sort key; sorts below every other character.
-_END = "\u0000"
-
-
-def text_order_key(columns: list[str]) -> F.Column:
-    """One string whose order is the column-by-column text order, nulls first.
-
-    Each column contributes a presence flag (``0`` null, ``1`` present), its
-    text and an end mark that sorts below any character, so comparing two keys
-    compares the first column, then the second, and so on; strings compare by
-    code point.  Text containing U+0000 would need a different end mark.
-    """
-    parts = [
-        F.concat(
-            F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")),
-            F.coalesce(F.col(c).cast("string"), F.lit("")),
-            F.lit(_END),
-        )
-        for c in columns
-    ]
-    return F.concat(*parts)
-
-
 def latest_versions(df: DataFrame, key: str = "gbifid", stamp: str = "lastinterpreted") -> DataFrame:
     """One row per non-null ``key``: its best version.
 
-    ``row_number() = 1`` per key over (newest stamp, smallest text), which
+    ``row_number() = 1`` per key over (newest stamp, smallest values), which
     Spark plans as a window group limit: every map task keeps only its best
     version per key before the shuffle, so a key with very many versions never
     sends them all to one task.
     """
     cols = df.columns
-    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(stamp), F.asc("_order"))
-    ranked = (
-        df.filter(F.col(key).isNotNull())
-        .withColumn("_order", text_order_key(cols))
-        .withColumn("_rn", F.row_number().over(w))
-    )
+    w = Window.partitionBy(key).orderBy(F.desc_nulls_last(stamp), *[F.asc_nulls_first(c) for c in cols])
+    ranked = df.filter(F.col(key).isNotNull()).withColumn("_rn", F.row_number().over(w))
     return ranked.filter(F.col("_rn") == 1).select(*cols)
 
 
@@ -85,7 +58,7 @@ def upsert_into(spark, updates: DataFrame, table_path: str, key: str = "gbifid",
 def _best_sql(cols: str) -> str:
     from collectorlink.schemas import OCCURRENCE_COLUMNS
 
-    order = ", ".join(f"CAST({n} AS VARCHAR) ASC NULLS FIRST" for n, _ in OCCURRENCE_COLUMNS)
+    order = ", ".join(f"{n} ASC NULLS FIRST" for n, _ in OCCURRENCE_COLUMNS)
     return f"""SELECT {cols} FROM (
   SELECT *, row_number() OVER (PARTITION BY gbifid ORDER BY lastinterpreted DESC NULLS LAST, {order}) AS _rn
   FROM occurrences WHERE gbifid IS NOT NULL) WHERE _rn = 1"""

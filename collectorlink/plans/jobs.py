@@ -22,6 +22,7 @@ from collectorlink.operators import (
     georeference,
     keys,
     network,
+    people,
     predict,
     profiles,
     quality,
@@ -407,6 +408,25 @@ def new_claims_for_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _as_text(curation.new_claims_for_trips(trip_claims, t.claims), "new-claims", ",")
 
 
+def preview_claim_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    new = curation.new_claims_for_trips(reports.export_trip_claims(t.occurrences, t.trip_assignments), t.claims)
+    return linkage.preview_claims(Linkage.from_tables(t), new)
+
+
+def resolve_claimed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return people.resolve_claimed_people(t.claims, t.occurrences, t.profiles, Linkage.from_tables(t).verified)
+
+
+def collector_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distances.collector_encounters(_linkage(spark, tables_dir).attributed_occurrences)
+
+
+def georeferencing_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return georeference.georeferencing_worklist(Tables(spark, tables_dir).occurrences)
+
+
 # --- exports ---------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from collectorlink import sqlparts as _q
 from collectorlink.operators import attribution, claims, profiles
+from collectorlink.operators.curation import NEW_CLAIMS_FOR_TRIPS_SQL
 from collectorlink.operators.claims import RECORDED_BY, role_claims, scope_claims
 
 
@@ -125,6 +126,29 @@ class Linkage:
         return attribution.claim_multiplicity(self.verified)
 
 
+def preview_claims(lk: Linkage, new_claims: DataFrame) -> DataFrame:
+    """Specimens and trips whose person would differ if ``new_claims`` were added to the claims.
+
+    ``new_claims``: ``gbifid, predicate, profile``.  Only these are verified anew;
+    the verified claims of today are used in both states.
+    """
+    lk.materialize("verified")
+    added = new_claims.select(
+        F.col("gbifid").cast("string").alias("Subject"), F.col("predicate").alias("Predicate"), F.col("profile").alias("Object")
+    )
+    more = claims.verify_claims(added, lk.occurrences, lk.profiles)
+    later = Linkage(lk.occurrences, lk.claims, lk.profiles, lk.person_registry, lk.trip_summaries)
+    later.with_stage("verified", lk.verified.unionByName(more)).with_stage("person_names", lk.person_names)
+
+    def people(state: Linkage, person: str) -> DataFrame:
+        specimens = attribution.sole_claims(state.verified).select(F.lit("specimen").alias("kind"), F.col("_subject").alias("id"), F.col("bionomia_profile_id").alias(person))
+        trips = state.consensus.select(F.lit("trip").alias("kind"), F.col(attribution.CID).alias("id"), F.col("Object").alias(person))
+        return specimens.unionByName(trips)
+
+    both = people(lk, "person_before").join(people(later, "person_after"), ["kind", "id"], "full")
+    return both.filter(~F.col("person_before").eqNullSafe(F.col("person_after")))
+
+
 def linkage_summary(lk: Linkage) -> DataFrame:
     """Rows in and out of each stage, and the people and trips mapped.
 
@@ -169,6 +193,18 @@ def linkage_summary(lk: Linkage) -> DataFrame:
     return out
 
 
+_PEOPLE_SQL = f"""{_q.CONSENSUS_CTE}
+SELECT 'specimen' AS kind, Subject AS id, min(Object) AS person FROM vc GROUP BY Subject HAVING count(*) = 1
+UNION ALL SELECT 'trip', cluster_stage1_id, Object FROM cons"""
+
+PREVIEW_CLAIM_UPLOAD_SQL = f"""SELECT kind, id, b.person AS person_before, a.person AS person_after
+FROM (WITH {_PEOPLE_SQL}) b FULL JOIN (
+  WITH new_claims AS ({NEW_CLAIMS_FOR_TRIPS_SQL}),
+  claims AS (SELECT Subject, Predicate, Object FROM main.claims
+             UNION ALL SELECT CAST(gbifid AS VARCHAR), predicate, profile FROM new_claims),
+  {_PEOPLE_SQL}) a USING (kind, id)
+WHERE b.person IS DISTINCT FROM a.person"""
+
 LINKAGE_SUMMARY_SQL = f"""WITH {_q.CONSENSUS_CTE},
 sc AS (SELECT * FROM rc WHERE Subject IN (SELECT gbifid FROM occurrences)),
 cm AS (SELECT Subject, count(*) AS n FROM vc GROUP BY Subject),

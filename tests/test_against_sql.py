@@ -14,6 +14,7 @@ from collectorlink.operators import distances as DI
 from collectorlink.operators import georeference as G
 from collectorlink.operators import keys as K
 from collectorlink.operators import network as N
+from collectorlink.operators import people as PE
 from collectorlink.operators import profiles as P
 from collectorlink.operators import quality as Q
 from collectorlink.operators import reconcile as R
@@ -99,6 +100,10 @@ CASES = {
     "dataset_duplicate_share": D.DATASET_DUPLICATE_SHARE_SQL,
     "georeference_specimens": G.GEOREFERENCE_SPECIMENS_SQL,
     "collector_day_distances": DI.COLLECTOR_DAY_DISTANCES_SQL,
+    "georeferencing_worklist": G.GEOREFERENCING_WORKLIST_SQL,
+    "preview_claim_upload": L.PREVIEW_CLAIM_UPLOAD_SQL,
+    "resolve_claimed_people": PE.RESOLVE_CLAIMED_PEOPLE_SQL,
+    "collector_encounters": DI.COLLECTOR_ENCOUNTERS_SQL,
     "co_collector_components": N.CO_COLLECTOR_COMPONENTS_SQL,
 }
 
@@ -124,3 +129,12 @@ def test_parameterised_lookups(spark, small_dir, odd_dir):
 def test_null_parameters_match_nothing(spark, small_dir):
     assert jobs.specimen_locator(spark, small_dir, None, "1", 1990).count() == 0
     assert jobs.trip_occurrences(spark, small_dir, None).count() == 0
+
+
+def test_encounters_across_the_date_line_and_at_the_pole(spark):
+    # made-up people: a and b 2 km apart across the 180th meridian, c and d near the pole, e 11 km from a
+    rows = [("a", 0.0, 179.99), ("b", 0.0, -179.992), ("c", 89.97, 0.0), ("d", 89.97, 180.0), ("e", 0.1, 179.99)]
+    table = spark.createDataFrame([(p, "2001-05-04", i, lat, lon) for i, (p, lat, lon) in enumerate(rows)] * 2,
+                                  "bionomia_profile_id string, eventdate string, gbifid long, decimallatitude double, decimallongitude double")
+    assert sorted((r.person_a, r.person_b, r.days) for r in DI.collector_encounters(table).collect()) == [("a", "b", 1), ("c", "d", 1)]
+    assert DI.collector_encounters(table, 12.0).count() == 4

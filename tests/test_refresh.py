@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from collectorlink.operators import datasets, distances, keys
 from collectorlink.operators.claims import verify_identified_claims
+from collectorlink.operators import search
+from collectorlink.operators.postings import change_index, write_index
 from collectorlink.operators.upsert import latest_versions, merge_versions
 from collectorlink.plans.linkage import Linkage
 from collectorlink.plans.refresh import apply_delivery, read_release, release_changes, releases
@@ -82,3 +84,21 @@ def test_farthest_positions_over_many_blocks(spark, monkeypatch):
     expected = pairs.agg(F.max(distances.great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")))).first()[0]
     found = distances.collector_day_distances(rows).first()
     assert (found.specimens, found.positions) == (200, 200) and found.max_km == pytest.approx(expected, abs=1e-6)
+
+
+def test_equal_stamps_are_settled_by_value(spark):
+    rows = [(1, 10, "2020"), (1, 9, "2020"), (1, 8, "2019"), (2, 5, "2020"), (2, None, "2020"), (None, 1, "2020")]
+    got = latest_versions(spark.createDataFrame(rows, "gbifid long, year int, lastinterpreted string")).collect()
+    assert sorted((r.gbifid, r.year) for r in got) == [(1, 9), (2, None)]
+
+
+def test_updated_word_index_counts_like_a_new_one(spark):
+    schema = "gbifid long, locality string, recordedby string"
+    first = spark.createDataFrame([(1, "Río Lima", "A. Lee"), (2, None, ""), (2, None, "")], schema)
+    second = spark.createDataFrame([(1, "Río Lima", "A. Lee"), (3, "rio rio", None)], schema)
+    index = write_index(search.indexed_occurrences(first), buckets=4)
+    for _ in range(2):  # the repeat has no effect
+        change_index(index, search.indexed_occurrences(second), "second")
+    new = write_index(search.indexed_occurrences(first.union(second)), buckets=4)
+    counts = {r.token: r.rows for r in search.token_counts(spark, index).collect()}
+    assert counts == {r.token: r.rows for r in search.token_counts(spark, new).collect()} == {"rio": 3, "lima": 2, "a": 2, "lee": 2}
