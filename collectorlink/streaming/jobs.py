@@ -115,8 +115,7 @@ def stream_reconcile_requests(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        found = reconcile.best_candidates(reconcile.key_hits(batch, key_index))
-        write_batch_once(found, out_dir, stream_id(spark, checkpoint), batch_id)
+        write_batch_once(reconcile.reconcile(batch, key_index), out_dir, stream_id(spark, checkpoint), batch_id)
 
     q = (
         read_stream(spark, source_dir, schema)
