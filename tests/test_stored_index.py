@@ -29,3 +29,17 @@ def repeated(spark, text, n=300):
 def test_key_index_holds_each_key_under_few_grams(spark):
     one, two = (size(reconcile.write_key_index(keys(spark, n))) for n in (20_000, 40_000))
     assert two - one < 20_000 * 200
+
+
+def stored_by(spark, work) -> int:
+    before = size(checkpoint_root(spark))
+    work()
+    return size(checkpoint_root(spark)) - before
+
+
+def test_repeated_collector_day_lookups_store_no_pairs(spark):
+    index = reconcile.write_key_index(keys(spark, 5_000, reconcile.CID), reconcile.CID)
+    found = []
+    stored = stored_by(spark, lambda: found.extend(reconcile.reconcile_collector_days(repeated(spark, "lomarin"), index).collect()))
+    assert len(found) == 300 * 5 and {r.rank for r in found} == {1, 2, 3, 4, 5}
+    assert stored < 100_000
