@@ -43,3 +43,12 @@ def test_repeated_collector_day_lookups_store_no_pairs(spark):
     stored = stored_by(spark, lambda: found.extend(reconcile.reconcile_collector_days(repeated(spark, "lomarin"), index).collect()))
     assert len(found) == 300 * 5 and {r.rank for r in found} == {1, 2, 3, 4, 5}
     assert stored < 100_000
+
+
+def test_repeated_streamed_lookups_store_only_answers(spark, tmp_out):
+    index, requests = reconcile.write_key_index(keys(spark, 5_000)), repeated(spark, "lomarin")
+    requests.write.parquet(f"{tmp_out}/in")
+    stored = stored_by(spark, lambda: streams.stream_reconcile_requests(
+        spark, f"{tmp_out}/in", requests.schema, index, f"{tmp_out}/out", f"{tmp_out}/checkpoint"))
+    assert streams.reconcile_answers(spark, f"{tmp_out}/out").count() == 300 * 5
+    assert stored < 200_000
