@@ -52,3 +52,12 @@ def test_repeated_streamed_lookups_store_only_answers(spark, tmp_out):
         spark, f"{tmp_out}/in", requests.schema, index, f"{tmp_out}/out", f"{tmp_out}/checkpoint"))
     assert streams.reconcile_answers(spark, f"{tmp_out}/out").count() == 300 * 5
     assert stored < 200_000
+
+
+def test_blank_and_repeated_phrases_store_no_matches(spark):
+    rows = spark.range(5_000).select(F.col("id").alias("gbifid"), F.lit("Peat swamp").alias("locality"), F.lit("A. Lee").alias("recordedby"))
+    index = write_index(search.indexed_occurrences(rows))
+    phrases = spark.range(60).select(F.col("id").alias("search_id"), F.when(F.col("id") % 2 == 0, " ").otherwise("SWAMP peat").alias("text"))
+    found = []
+    stored = stored_by(spark, lambda: found.append(search.search(phrases, index, "gbifid").count()))
+    assert found == [60 * 5_000] and stored < 100_000
