@@ -134,6 +134,23 @@ def test_trip_exports_one_folder_per_trip(spark, tmp_out):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_trip_exports_are_read_without_a_search_for_names(spark, tmp_out):
+    df = spark.createDataFrame([(1, 10), (2, 12)], "cluster_stage1_id bigint, gbifid bigint")
+    exports.write_trip_exports(df, tmp_out)
+    spark.sparkContext.setJobGroup("planning", "reading trip exports")
+    back = exports.read_trip_exports(spark, tmp_out, df.columns, dict(df.dtypes))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 10), (2, 12)]
+
+
+def test_claims_in_several_files_are_not_dealt_again(spark, tmp_out):
+    rows = spark.range(0, 90, 1, 1).select(*[F.col("id").cast("string").alias(c) for c in ("Subject", "Predicate", "Object")])
+    files.write_delimited(rows, tmp_out, sep=",", compression="gzip", rows_per_file=30)
+    back = files.read_claims(spark, tmp_out)
+    assert len(back.inputFiles()) == 3 and back.count() == 90
+    assert "Exchange" not in back._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trip_exports_filter(spark, tmp_out):
     df = spark.createDataFrame([(1, 10), (2, 12)], "cluster_stage1_id bigint, gbifid bigint")
     exports.write_trip_exports(df, tmp_out, cids=[2])
