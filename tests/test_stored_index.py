@@ -61,3 +61,33 @@ def test_blank_and_repeated_phrases_store_no_matches(spark):
     found = []
     stored = stored_by(spark, lambda: found.append(search.search(phrases, index, "gbifid").count()))
     assert found == [60 * 5_000] and stored < 100_000
+
+
+def shuffled_rows(frame) -> int:
+    """Rows that the last run of ``frame`` sent between tasks."""
+    plan, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            plan.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            plan.append(node.plan())
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        plan += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_lookups_found_in_most_keys_sort_few_hits(spark):
+    table = keys(spark, 40_000, reconcile.CID).withColumn(KEY, F.concat(KEY, F.repeat(F.lit("x"), (F.col(reconcile.CID) % 50).cast("int"))))
+    index = reconcile.write_key_index(table, reconcile.CID)
+    texts = ["l", "om", "lomarin", " 19"]
+    queries = spark.createDataFrame(list(enumerate(texts)), "query_id long, query string")
+    answers = reconcile.reconcile_collector_days(queries, index)
+    found = {(r.query_id, r.rank): (r[reconcile.CID], r.score) for r in answers.collect()}
+    rows = [(r[reconcile.CID], r[KEY].lower()) for r in table.collect()]
+    for n, text in enumerate(texts):
+        text = text.strip()
+        best = sorted((-(200 * len(text) // (len(text) + len(k))), i) for i, k in rows if text in k)[:5]
+        assert [found[n, rank] for rank in range(1, 6)] == [(i, -s) for s, i in best]
+    assert shuffled_rows(answers) < 40_000
