@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from collectorlink.operators import reconcile, search
 from collectorlink.operators.postings import write_index
-from collectorlink.session import checkpoint_root
+from collectorlink.session import checkpoint_root, scratch_dir
 from collectorlink.streaming import jobs as streams
 
 KEY = "reconciliation_backend_key"
@@ -91,3 +91,9 @@ def test_lookups_found_in_most_keys_sort_few_hits(spark):
         best = sorted((-(200 * len(text) // (len(text) + len(k))), i) for i, k in rows if text in k)[:5]
         assert [found[n, rank] for rank in range(1, 6)] == [(i, -s) for s, i in best]
     assert shuffled_rows(answers) < 40_000
+
+
+def test_key_index_holds_the_keys_alone(spark):
+    table = keys(spark, 20_000)
+    table.write.parquet(path := scratch_dir(spark, "keys-alone"))
+    assert size(reconcile.write_key_index(table)) < 2 * size(path)
