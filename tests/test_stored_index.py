@@ -97,3 +97,16 @@ def test_key_index_holds_the_keys_alone(spark):
     table = keys(spark, 20_000)
     table.write.parquet(path := scratch_dir(spark, "keys-alone"))
     assert size(reconcile.write_key_index(table)) < 2 * size(path)
+
+
+def test_phrases_found_in_many_rows_send_no_rows(spark):
+    place = F.concat(F.lit("Peat swamp "), F.sha2(F.col("id").cast("string"), 256))
+    rows = spark.range(20_000).select(F.col("id").alias("gbifid"), place.alias("locality"), F.lit("A. Lee").alias("recordedby"))
+    index = write_index(search.indexed_occurrences(rows))
+    phrases = spark.createDataFrame([(1, "SWAMP peat")], "search_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100kb")  # as if the specimens were too many to broadcast
+    try:
+        answers = search.search(phrases, index, "gbifid")
+        assert len(answers.collect()) == 20_000 and shuffled_rows(answers) < 1_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
