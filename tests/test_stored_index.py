@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from collectorlink.operators import reconcile, search
 from collectorlink.operators.postings import write_index
-from collectorlink.session import checkpoint_root, scratch_dir
+from collectorlink.session import checkpoint_root, join_in_place, scratch_dir
 from collectorlink.streaming import jobs as streams
 
 KEY = "reconciliation_backend_key"
@@ -93,6 +93,23 @@ def test_lookups_found_in_most_keys_sort_few_hits(spark):
     assert shuffled_rows(answers) < 40_000
 
 
+def test_lookups_never_send_the_parts_of_keys(spark):
+    index = reconcile.write_key_index(keys(spark, 20_000))
+    queries = spark.createDataFrame([(1, "lomarin"), (2, "x")], "query_id long, query string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many queries to broadcast
+    try:
+        answers = reconcile.reconcile(queries, index)
+        assert len(answers.collect()) == 5 and shuffled_rows(answers) < 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_join_in_place_is_whole_in_several_turns(spark):
+    few = spark.range(20).select((F.col("id") % 10).alias("k"), F.col("id").alias("q"))
+    found = join_in_place(spark.range(100).select((F.col("id") % 20).alias("k"), "id"), few, "k", most=3)
+    assert sorted((r.id, r.q) for r in found.collect()) == [(i, q) for i in range(100) for q in range(20) if i % 20 == q % 10]
+
+
 def test_key_index_holds_the_keys_alone(spark):
     table = keys(spark, 20_000)
     table.write.parquet(path := scratch_dir(spark, "keys-alone"))
