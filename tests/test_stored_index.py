@@ -127,3 +127,15 @@ def test_phrases_found_in_many_rows_send_no_rows(spark):
         assert len(answers.collect()) == 20_000 and shuffled_rows(answers) < 1_000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_blank_phrases_send_no_rows(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("gbifid"), F.lit("Peat swamp").alias("locality"), F.lit("A. Lee").alias("recordedby"))
+    index = write_index(search.indexed_occurrences(rows))
+    phrases = spark.createDataFrame([(1, " "), (2, "peat")], "search_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many phrases to broadcast
+    try:
+        answers = search.search(phrases, index, "gbifid")
+        assert len(answers.collect()) == 40_000 and shuffled_rows(answers) < 1_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
