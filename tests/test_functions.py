@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from collectorlink.functions import names_agree, repair_id, search_tokens, strip_object, strip_subject
+from collectorlink.functions import ids, names_agree, repair_id, search_tokens, strip_object, strip_subject
 from collectorlink.operators.datasets import parse_dataset_registry
 from collectorlink.functions.iri import is_well_formed_orcid
 
@@ -67,6 +67,15 @@ def test_repair_id_cases(spark):
     assert got == [want for _, want in REPAIR_CASES]
 
 
+def test_plain_ids_are_repaired_like_all_others(spark):
+    plain = ["7", "-1", "-1.0", "0012.0", "-0", "-0.0", "999999999999999999", "-999999999999999999.0"]
+    others = ["7.", "7.00", "+7", " 7", "7\n", "7.5", ".0", "-", "--7", "1234567890123456789", "99999999999999999999", "\u0667"]
+    df = spark.createDataFrame([(t,) for t in plain + others], "raw string")
+    rows = df.select("raw", F.col("raw").rlike(ids.SIMPLE_ID), repair_id("raw"), ids._repair_any("raw")).collect()
+    assert [r[0] for r in rows if r[1]] == plain
+    assert [r[2] for r in rows] == [r[3] for r in rows]
+
+
 def test_iri_stripping(spark):
     rows = [
         ("https://gbif.org/occurrence/123", "https://orcid.org/0000-0001-0000-0001"),
