@@ -31,6 +31,7 @@ from collectorlink.sources.tables import Tables
 PARTS = 16  # for tables of some GB; larger ones need more, so that a part suits a few tasks
 PART = "_part"
 NO_ROWS = "no_rows"  # a folder that has a table's columns only
+WIDE = {"occ"}  # tables whose rows are written where they are, in more files, and not sent to others of their part first
 KEYS = {
     "occ": "gbifid",
     "claims_recordedBy": "Subject",
@@ -66,7 +67,9 @@ def read_release(spark: SparkSession, path: str, table: str, parts: list[int] |
 
 def _write_parts(rows: DataFrame, folder: str, table: str, parts: int) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in LAYOUT.get(table, [KEYS[table]])]
-    dealt = rows.withColumn(PART, bucket_of(KEYS[table], parts)).hint("rebalance", PART)
+    dealt = rows.withColumn(PART, bucket_of(KEYS[table], parts))
+    if table not in WIDE:
+        dealt = dealt.hint("rebalance", PART)
     dealt.sortWithinPartitions(PART, *order).write.partitionBy(PART).parquet(f"{folder}/{table}")
     rows.limit(0).write.parquet(f"{folder}/{table}/{NO_ROWS}")
     return rows.sparkSession.read.parquet(*[f"{folder}/{table}/{d}" for d in files.list_dirs(rows.sparkSession, f"{folder}/{table}")])
@@ -137,11 +140,18 @@ def apply_delivery(
     return release
 
 
+def _digest(columns: list[str]) -> F.Column:
+    """128 bits that stand for a whole row, nulls included."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), options), 256), 1, 32))
+
+
 def release_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
     """Per published table: rows before and after, and the rows only one of two releases has.
 
     Whole rows are compared and repeated rows count, so a changed value is one
-    row removed and one added.  Parts that both releases share are only counted.
+    row removed and one added.  Parts that both releases share are only counted,
+    and of the others only a digest of each row is sent between tasks.
     """
 
     def changes(table: str) -> DataFrame:
@@ -149,8 +159,9 @@ def release_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
         shared = {p for d, p in old.items() if new.get(d) == p}
         same = spark.read.parquet(*shared).count() if shared else 0
         old, new = (spark.read.parquet(p[NO_ROWS], *({*p.values()} - shared - {p[NO_ROWS]})) for p in (old, new))
-        both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
-        counted = both.groupBy(*old.columns).agg(F.sum(1 - F.col("_new")).alias("_before"), F.sum("_new").alias("_after"))
+        row = _digest(old.columns).alias("_row")
+        both = old.select(row, F.lit(0).alias("_new")).unionByName(new.select(row, F.lit(1).alias("_new")))
+        counted = both.groupBy("_row").agg(F.sum(1 - F.col("_new")).alias("_before"), F.sum("_new").alias("_after"))
         more = F.col("_after") - F.col("_before")
         sums = {"rows_before": F.col("_before"), "rows_after": F.col("_after"), "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
         total = counted.agg(*[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(k) for k, v in sums.items()])

@@ -8,6 +8,7 @@ from collectorlink.operators.claims import verify_identified_claims
 from collectorlink.operators import search
 from collectorlink.operators.postings import change_index, write_index
 from collectorlink.operators.upsert import latest_versions, merge_versions
+from collectorlink.plans import refresh
 from collectorlink.plans.linkage import Linkage
 from collectorlink.plans.refresh import apply_delivery, read_release, release_changes, releases
 from collectorlink.sources import buckets, files
@@ -15,7 +16,7 @@ from collectorlink.sources.tables import Tables
 from tests.oracle import rows_of_spark
 
 
-def test_two_deliveries_equal_one_build(spark, odd_dir, tmp_out):
+def test_two_deliveries_equal_one_build(spark, odd_dir, tmp_out, capsys):
     t = Tables(spark, odd_dir)
     late = F.coalesce(F.crc32(F.col("catalognumber")) % 3 == 0, F.lit(False))
     before = apply_delivery(spark, "a", t.occurrences.filter(~late), t, tmp_out)
@@ -36,7 +37,11 @@ def test_two_deliveries_equal_one_build(spark, odd_dir, tmp_out):
     for table, rows in expected.items():
         assert rows_of_spark(read_release(spark, after, table)) == rows_of_spark(rows), table
 
-    for r in release_changes(spark, before, after).collect():
+    changes = release_changes(spark, before, after)
+    changes.explain()  # whole rows are not sent between tasks to compare them
+    sent = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert sent and all("hashpartitioning(_row" in line for line in sent)
+    for r in changes.collect():
         old, new = (read_release(spark, p, r.table_name) for p in (before, after))
         assert tuple(r)[1:] == (old.count(), new.count(), new.exceptAll(old).count(), old.exceptAll(new).count())
 
@@ -71,6 +76,12 @@ def test_update_rewrites_only_its_buckets(spark, tmp_out):
         assert rows_of_spark(buckets.read_buckets(spark, table, rows.schema)) == rows_of_spark(latest_versions(rows.union(update)))
 
 
+def test_row_digests_tell_nulls_and_microseconds_apart(spark):
+    rows = [("a", None, "2020-01-01 00:00:00.000001"), (None, "a", "2020-01-01 00:00:00.000001"), ("a", None, "2020-01-01 00:00:00.000002"), ("a", "", None)]
+    rows = spark.createDataFrame(rows, "x string, y string, t string").withColumn("t", F.col("t").cast("timestamp"))
+    assert rows.unionByName(rows).select(refresh._digest(rows.columns)).distinct().count() == 4
+
+
 def test_farthest_positions_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(distances, "BLOCK", 7)
     # made-up positions on a circle, where hardly any can be left out
