@@ -11,6 +11,7 @@ from collectorlink.operators.upsert import latest_versions, merge_versions
 from collectorlink.plans import refresh
 from collectorlink.plans.linkage import Linkage
 from collectorlink.plans.refresh import apply_delivery, read_release, release_changes, releases
+from collectorlink.session import tasks_for
 from collectorlink.sources import buckets, files
 from collectorlink.sources.tables import Tables
 from tests.oracle import rows_of_spark
@@ -76,6 +77,22 @@ def test_update_rewrites_only_its_buckets(spark, tmp_out):
         assert rows_of_spark(buckets.read_buckets(spark, table, rows.schema)) == rows_of_spark(latest_versions(rows.union(update)))
 
 
+def test_large_update_is_merged_in_more_tasks(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(buckets, "tasks_for", lambda spark, rows: tasks_for(spark, rows, most=10))
+    own, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def merge(current, updates):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return merge_versions(current, updates)
+
+    # made-up specimens
+    rows = spark.range(500).select(F.col("id").alias("gbifid"), F.lit(1).alias("lastinterpreted"))
+    for i, expected in enumerate((50, 100)):
+        buckets.update_buckets(rows, f"{tmp_out}/table", "gbifid", merge, 4, f"{tmp_out}/{i}")
+        assert seen[i] == expected and spark.conf.get("spark.sql.shuffle.partitions") == own
+    assert buckets.read_buckets(spark, f"{tmp_out}/table", rows.schema).count() == 500
+
+
 def test_row_digests_tell_nulls_and_microseconds_apart(spark):
     rows = [("a", None, "2020-01-01 00:00:00.000001"), (None, "a", "2020-01-01 00:00:00.000001"), ("a", None, "2020-01-01 00:00:00.000002"), ("a", "", None)]
     rows = spark.createDataFrame(rows, "x string, y string, t string").withColumn("t", F.col("t").cast("timestamp"))
