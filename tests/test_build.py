@@ -71,6 +71,16 @@ def test_resumed_build_reuses_stages_and_matches(spark, raw, tmp_out):
     assert again == fresh
 
 
+def test_published_tables_are_written_once_and_laid_out(spark, raw, tmp_out):
+    build.build_database(spark, raw, tmp_out)
+    assert not {*build.PUBLISHED} & {*files.list_dirs(spark, f"{tmp_out}/stages")}
+    occ = spark.read.parquet(f"{tmp_out}/published/occ")
+    places = occ.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"), build.CID)
+    for rows in places.orderBy("at").groupBy("file").agg(F.sort_array(F.collect_list(F.struct("at", build.CID))).alias("r")).collect():
+        trips = [r[1] for r in rows.r if r[1] is not None]
+        assert trips == sorted(trips)
+
+
 def test_stage_state_records_reuse(spark, raw, tmp_out):
     state = build.BuildState(spark, tmp_out)
     calls = []
